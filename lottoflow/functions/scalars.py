@@ -102,7 +102,7 @@ def epoch_ms_of_date(c: str | Column) -> Column:
     """``yyyy-MM-dd`` text at midnight UTC in epoch milliseconds; 0 when null, blank or not a real date."""
     c = col_(c)
     ok = c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    d = F.try_to_date(c, F.lit("yyyy-MM-dd"))
+    d = F.try_to_date(c, "yyyy-MM-dd")
     days = F.datediff(d, F.lit("1970-01-01").cast("date")).cast("long")
     return F.coalesce(F.when(ok, days * F.lit(86400000)), F.lit(0)).cast("long")
 
