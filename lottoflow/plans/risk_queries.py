@@ -169,6 +169,10 @@ def streak_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.replay_columns(K.streak_replay(_log(spark, tables_dir)))
 
 
+RISK_ALERT_ROWS_SQL = _STREAKS + """
+SELECT result_uuid, account, provincename, preds_ts AS preds_time, status FROM streaks WHERE status > 2"""
+
+
 LATEST_STATUS_PER_ACCOUNT_SQL = _STREAKS + """
 SELECT account, arg_max(result_uuid, (pt, result_uuid)) AS result_uuid, arg_max(preds_ts, (pt, result_uuid)) AS preds_time,
        arg_max(prediction, (pt, result_uuid)) AS prediction, arg_max(status, (pt, result_uuid)) AS status
