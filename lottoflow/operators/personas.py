@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,11 +100,17 @@ def encode(profiles: DataFrame, layout: Layout) -> DataFrame:
     return profiles.dropDuplicates(["id"]).select("id", F.array(*slots).alias("features"))
 
 
+def _summary(df: DataFrame, col: str, metrics: tuple[str, ...]):
+    """Per-slot statistics of an array column in one vectorised aggregate (Spark ML ``Summarizer``)."""
+    vec = array_to_vector(F.col(col))
+    row = df.select(vec.alias("_v")).agg(Summarizer.metrics(*metrics).summary(F.col("_v")).alias("_s")).first()
+    return [list(map(float, row["_s"][m].toArray())) for m in metrics]
+
+
 def slot_ranges(encoded: DataFrame, width: int, col: str = "features") -> list[tuple[float, float]]:
     """Minimum and maximum of every slot in one aggregation pass."""
-    row = encoded.agg(*[F.min(F.col(col)[i]) for i in range(width)],
-                      *[F.max(F.col(col)[i]) for i in range(width)]).first()
-    return [(row[i], row[width + i]) for i in range(width)]
+    lo, hi = _summary(encoded, col, ("min", "max"))
+    return list(zip(lo, hi))
 
 
 def ranges_frame(spark, ranges: list[tuple[float, float]]) -> DataFrame:
@@ -128,8 +135,7 @@ def restore(values: list[float], ranges: list[tuple[float, float]]) -> list[floa
 # ------------------------------------------------------------------ PCA
 
 def slot_means(df: DataFrame, width: int, col: str) -> list[float]:
-    row = df.agg(*[F.avg(F.col(col)[i]) for i in range(width)]).first()
-    return [float(v) for v in row]
+    return _summary(df, col, ("mean",))[0]
 
 
 def principal_components(scaled: DataFrame, width: int, k: int = 2, col: str = "scaled"):
@@ -167,72 +173,105 @@ def project(scaled: DataFrame, means: list[float], comps: list[list[float]], col
 
 # ------------------------------------------------------------------ k-means
 
-def _sq_dist(x: Column, centre: list[float], dims: int) -> Column:
-    expr = None
-    for i in range(dims):
-        d = x[i] - F.lit(centre[i])
-        expr = d * d if expr is None else expr + d * d
-    return expr
+def _centres_of(assigned: DataFrame, col: str, dims: int, k: int) -> tuple[list[list[float] | None], list[int]]:
+    """Mean vector and size of every cluster: one grouped vector aggregate, k rows to the driver."""
+    rows = (assigned.select("cluster", array_to_vector(F.col(col)).alias("_v")).groupBy("cluster")
+            .agg(F.count(F.lit(1)).alias("n"), Summarizer.mean(F.col("_v")).alias("_m")).collect())
+    centres: list[list[float] | None] = [None] * k
+    sizes = [0] * k
+    for r in rows:
+        centres[r["cluster"]] = [float(v) for v in r["_m"].toArray()]
+        sizes[r["cluster"]] = int(r["n"])
+    return centres, sizes
 
 
-def nearest(x: Column, centres: list[list[float]], dims: int) -> tuple[Column, Column]:
-    """(index of the nearest centre, ties to the lower index; its Euclidean distance)."""
-    best_i, best_d = F.lit(0), _sq_dist(x, centres[0], dims)
-    for j in range(1, len(centres)):
-        d = _sq_dist(x, centres[j], dims)
-        closer = d < best_d
-        best_i = F.when(closer, F.lit(j)).otherwise(best_i)
-        best_d = F.when(closer, d).otherwise(best_d)
-    return best_i, F.sqrt(best_d)
+def _nearest_np(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centre (first on ties) and its Euclidean distance, in row blocks to bound memory."""
+    idx = np.empty(len(x), dtype=np.int32)
+    dist = np.empty(len(x), dtype=np.float64)
+    for s in range(0, len(x), 1024):
+        d = ((x[s:s + 1024, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+        j = d.argmin(axis=1)
+        idx[s:s + 1024] = j
+        dist[s:s + 1024] = np.sqrt(d[np.arange(len(j)), j])
+    return idx, dist
 
 
-def _centres_of(assigned: DataFrame, col: str, dims: int, k: int) -> tuple[list[list[float] | None], list[int]]:
-    rows = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"),
-                                           *[F.avg(F.col(col)[i]).alias(f"c{i}") for i in range(dims)]).collect()
-    centres: list[list[float] | None] = [None] * k
+def assign(points: DataFrame, centres: list[list[float]], col: str) -> DataFrame:
+    """Add ``cluster`` (nearest centre, ties to the lower index) and ``distance``, in Arrow batches."""
+    c = np.asarray(centres, dtype=np.float64)
+    schema = T.StructType(points.schema.fields + [T.StructField("cluster", T.IntegerType()),
+                                                  T.StructField("distance", T.DoubleType())])
+
+    def run(batches):
+        for pdf in batches:
+            x = np.vstack(pdf[col].to_numpy()) if len(pdf) else np.zeros((0, c.shape[1]))
+            idx, dist = _nearest_np(x, c)
+            yield pdf.assign(cluster=idx, distance=dist)
+
+    return points.mapInPandas(run, schema)
+
+
+def _lloyd_step(points: DataFrame, centres: list[list[float]], col: str, k: int):
+    """One Lloyd step: per-batch partial sums in NumPy, reduced per cluster by Spark; k rows return."""
+    c = np.asarray(centres, dtype=np.float64)
+
+    def partial(batches):
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            x = np.vstack(pdf[col].to_numpy())
+            idx, dist = _nearest_np(x, c)
+            out = []
+            for j in np.unique(idx):
+                m = idx == j
+                out.append((int(j), int(m.sum()), x[m].sum(axis=0).tolist(), float(dist[m].max())))
+            yield pd.DataFrame(out, columns=["cluster", "n", "s", "far"])
+
+    parts = points.select(col).mapInPandas(partial, "cluster int, n long, s array<double>, far double")
+    rows = (parts.groupBy("cluster").agg(F.sum("n").alias("n"),
+                                         Summarizer.sum(array_to_vector("s")).alias("s"), F.max("far").alias("far"))
+            .collect())
+    new: list[list[float] | None] = [None] * k
     sizes = [0] * k
     for r in rows:
-        centres[r["cluster"]] = [float(r[f"c{i}"]) for i in range(dims)]
         sizes[r["cluster"]] = int(r["n"])
-    return centres, sizes
+        new[r["cluster"]] = list(np.asarray(r["s"].toArray()) / r["n"])
+    return new, sizes
 
 
 def kmeans(points: DataFrame, k: int, col: str, dims: int, seed: int = 1, max_iter: int = 300,
-           polish_steps: int = 50) -> tuple[list[list[float]], DataFrame]:
+           polish_steps: int = 100) -> tuple[list[list[float]], DataFrame]:
     """Lloyd k-means to a fixed point: (centres, points with ``cluster`` and ``distance``).
 
-    Spark ML's k-means|| seeding and Lloyd loop run first with zero tolerance;
-    a short DataFrame Lloyd loop then checks (and if needed finishes) the
-    fixed point, re-seeding any empty cluster from the point farthest from its
-    centre. Each step is one distributed aggregation; only k centres reach
-    the driver. ``points`` should be persisted by the caller.
+    Spark ML's k-means|| seeding and Lloyd loop run first; a Lloyd loop over
+    Arrow batches then checks (and if needed finishes) the fixed point, and
+    re-seeds any empty cluster from the points farthest from their centres.
+    Each step is one distributed pass that returns k sums to the driver.
+    ``points`` should be persisted by the caller.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     if k == 1:
         centres = [slot_means(points, dims, col)]
-    else:
-        vec = points.select(array_to_vector(col).alias("_v"))
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_v",
-                       initMode="k-means||").fit(vec)
-        centres = [[float(a) for a in c] for c in model.clusterCenters()]
-        while len(centres) < k:
-            centres.append(list(centres[-1]))
+        return centres, assign(points, centres, col)
+    vec = points.select(array_to_vector(col).alias("_v"))
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_v", initMode="k-means||").fit(vec)
+    centres = [[float(a) for a in c] for c in model.clusterCenters()]
+    while len(centres) < k:
+        centres.append(list(centres[-1]))
     for _ in range(polish_steps):
-        idx, dist = nearest(F.col(col), centres, dims)
-        assigned = points.withColumn("cluster", idx).withColumn("distance", dist)
-        new, sizes = _centres_of(assigned, col, dims, k)
+        new, sizes = _lloyd_step(points, centres, col, k)
         empty = [j for j in range(k) if sizes[j] == 0]
         if empty:
-            far = assigned.orderBy(F.col("distance").desc(), F.col("id")).limit(len(empty)).collect()
+            far = assign(points, centres, col).orderBy(F.col("distance").desc()).limit(len(empty)).collect()
             for j, r in zip(empty, far):
                 new[j] = [float(v) for v in r[col]]
         settled = not empty and all(_close(n, c) for n, c in zip(new, centres))
         centres = [c if c is not None else centres[j] for j, c in enumerate(new)]
         if settled:
-            return centres, assigned
-    idx, dist = nearest(F.col(col), centres, dims)
-    return centres, points.withColumn("cluster", idx).withColumn("distance", dist)
+            break
+    return centres, assign(points, centres, col)
 
 
 def _close(a: list[float], b: list[float], tol: float = 1e-9) -> bool:
