@@ -93,7 +93,7 @@ def gender_frequency_index(labelled: DataFrame) -> DataFrame:
 
 def model_inputs(labelled: DataFrame, gender_index: DataFrame) -> DataFrame:
     """The thirteen model inputs: age (null as 0), gender index, then the eleven features."""
-    gi = F.broadcast(gender_index.select("gender", "gender_index"))
+    gi = gender_index.select("gender", "gender_index")
     return (labelled.join(gi, "gender", "left")
             .withColumn("age", F.coalesce(F.col("age").cast("double"), F.lit(0.0))))
 
