@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -212,65 +211,113 @@ def assign(points: DataFrame, centres: list[list[float]], col: str) -> DataFrame
     return points.mapInPandas(run, schema)
 
 
-def _lloyd_step(points: DataFrame, centres: list[list[float]], col: str, k: int):
-    """One Lloyd step: per-batch partial sums in NumPy, reduced per cluster by Spark; k rows return."""
-    c = np.asarray(centres, dtype=np.float64)
+SEED_SAMPLE = 4096
+
+
+def _seed_sample(points: DataFrame, col: str, seed: int, size: int) -> np.ndarray:
+    """A bounded, repeatable sample for seeding: the ``size`` points with the smallest seeded hash.
+
+    A top-``size`` by hash is the same whatever the partitioning, and only
+    ``size`` vectors reach the driver.
+    """
+    rows = (points.select(col).orderBy(F.xxhash64(F.col(col), F.lit(seed)), F.col(col)).limit(size).collect())
+    return np.array([r[col] for r in rows], dtype=np.float64)
+
+
+def _plus_plus(sample: np.ndarray, k: int, seed: int) -> list[list[float]]:
+    """k-means++ seeds from the sample: first the lowest-hash point, then draws weighted by squared distance."""
+    rng = np.random.default_rng(seed + k)
+    centres = [sample[0]]
+    d2 = ((sample - sample[0]) ** 2).sum(axis=1)
+    while len(centres) < k:
+        total = d2.sum()
+        j = int(rng.choice(len(sample), p=d2 / total)) if total > 0 else len(centres) % len(sample)
+        centres.append(sample[j])
+        d2 = np.minimum(d2, ((sample - sample[j]) ** 2).sum(axis=1))
+    return [[float(v) for v in c] for c in centres]
+
+
+def _lloyd_pass(points: DataFrame, centres: dict[int, list[list[float]]], col: str):
+    """One Lloyd step for several k at once: each batch is assigned under every k's centres and
+    reduced to per-(k, cluster) counts, vector sums, farthest distance and distance sums.
+    Spark sums those partials; at most sum(k) rows return to the driver."""
+    cs = {k: np.asarray(c, dtype=np.float64) for k, c in centres.items()}
 
     def partial(batches):
         for pdf in batches:
             if not len(pdf):
                 continue
             x = np.vstack(pdf[col].to_numpy())
-            idx, dist = _nearest_np(x, c)
             out = []
-            for j in np.unique(idx):
-                m = idx == j
-                out.append((int(j), int(m.sum()), x[m].sum(axis=0).tolist(), float(dist[m].max())))
-            yield pd.DataFrame(out, columns=["cluster", "n", "s", "far"])
-
-    parts = points.select(col).mapInPandas(partial, "cluster int, n long, s array<double>, far double")
-    rows = (parts.groupBy("cluster").agg(F.sum("n").alias("n"),
-                                         Summarizer.sum(array_to_vector("s")).alias("s"), F.max("far").alias("far"))
+            for k, c in cs.items():
+                idx, dist = _nearest_np(x, c)
+                for j in np.unique(idx):
+                    m = idx == j
+                    out.append((k, int(j), int(m.sum()), x[m].sum(axis=0).tolist(), float(dist[m].max()),
+                                float(dist[m].sum())))
+            yield pd.DataFrame(out, columns=["k", "cluster", "n", "s", "far", "d"])
+
+    parts = points.select(col).mapInPandas(
+        partial, "k int, cluster int, n long, s array<double>, far double, d double")
+    rows = (parts.groupBy("k", "cluster")
+            .agg(F.sum("n").alias("n"), Summarizer.sum(array_to_vector("s")).alias("s"),
+                 F.max("far").alias("far"), F.sum("d").alias("d"))
             .collect())
-    new: list[list[float] | None] = [None] * k
-    sizes = [0] * k
+    out = {k: ([None] * len(c), [0] * len(c), 0.0) for k, c in centres.items()}
     for r in rows:
+        new, sizes, _ = out[r["k"]]
         sizes[r["cluster"]] = int(r["n"])
         new[r["cluster"]] = list(np.asarray(r["s"].toArray()) / r["n"])
-    return new, sizes
+    dsum = {}
+    for r in rows:
+        dsum[r["k"]] = dsum.get(r["k"], 0.0) + float(r["d"])
+    return {k: (new, sizes, dsum.get(k, 0.0)) for k, (new, sizes, _) in out.items()}
 
 
-def kmeans(points: DataFrame, k: int, col: str, dims: int, seed: int = 1, max_iter: int = 300,
-           polish_steps: int = 100) -> tuple[list[list[float]], DataFrame]:
-    """Lloyd k-means to a fixed point: (centres, points with ``cluster`` and ``distance``).
+def kmeans_sweep(points: DataFrame, ks, col: str, seed: int = 1,
+                 max_iter: int = 300) -> dict[int, tuple[list[list[float]], float]]:
+    """Lloyd k-means for every k in ``ks`` at once, each to its own fixed point.
 
-    Spark ML's k-means|| seeding and Lloyd loop run first; a Lloyd loop over
-    Arrow batches then checks (and if needed finishes) the fixed point, and
-    re-seeds any empty cluster from the points farthest from their centres.
-    Each step is one distributed pass that returns k sums to the driver.
-    ``points`` should be persisted by the caller.
+    Returns k -> (centres, mean distance of the points to their nearest centre).
+    Every pass over ``points`` advances all k that have not settled, so a sweep
+    over nine k reads the data about as often as a single k-means does.
+    Seeds are k-means++ draws from a bounded hash sample. An empty cluster is
+    re-seeded with the point farthest from its centre. ``points`` should be
+    persisted by the caller.
     """
-    if k < 1:
+    ks = sorted(set(int(k) for k in ks))
+    if not ks or ks[0] < 1:
         raise ValueError("k must be at least 1")
-    if k == 1:
-        centres = [slot_means(points, dims, col)]
-        return centres, assign(points, centres, col)
-    vec = points.select(array_to_vector(col).alias("_v"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_v", initMode="k-means||").fit(vec)
-    centres = [[float(a) for a in c] for c in model.clusterCenters()]
-    while len(centres) < k:
-        centres.append(list(centres[-1]))
-    for _ in range(polish_steps):
-        new, sizes = _lloyd_step(points, centres, col, k)
-        empty = [j for j in range(k) if sizes[j] == 0]
-        if empty:
-            far = assign(points, centres, col).orderBy(F.col("distance").desc()).limit(len(empty)).collect()
-            for j, r in zip(empty, far):
-                new[j] = [float(v) for v in r[col]]
-        settled = not empty and all(_close(n, c) for n, c in zip(new, centres))
-        centres = [c if c is not None else centres[j] for j, c in enumerate(new)]
-        if settled:
+    sample = _seed_sample(points, col, seed, max(SEED_SAMPLE, 32 * ks[-1]))
+    if not len(sample):
+        raise ValueError("k-means needs at least one point")
+    active = {k: _plus_plus(sample, k, seed) for k in ks}
+    done: dict[int, tuple[list[list[float]], float]] = {}
+    for _ in range(max_iter):
+        if not active:
             break
+        stepped = _lloyd_pass(points, active, col)
+        for k, (new, sizes, dsum) in stepped.items():
+            centres = active[k]
+            empty = [j for j in range(k) if sizes[j] == 0]
+            if empty:
+                far = (assign(points, centres, col).orderBy(F.col("distance").desc())
+                       .limit(len(empty)).collect())
+                for j, r in zip(empty, far):
+                    new[j] = [float(v) for v in r[col]]
+            settled = not empty and all(_close(n, c) for n, c in zip(new, centres))
+            active[k] = [c if c is not None else centres[j] for j, c in enumerate(new)]
+            if settled:
+                done[k] = (active.pop(k), dsum / max(sum(sizes), 1))
+    for k, centres in active.items():
+        done[k] = (centres, mean_distance(assign(points, centres, col)))
+    return done
+
+
+def kmeans(points: DataFrame, k: int, col: str, dims: int, seed: int = 1,
+           max_iter: int = 300) -> tuple[list[list[float]], DataFrame]:
+    """Lloyd k-means to a fixed point: (centres, points with ``cluster`` and ``distance``)."""
+    centres, _ = kmeans_sweep(points, [k], col, seed, max_iter)[k]
     return centres, assign(points, centres, col)
 
 

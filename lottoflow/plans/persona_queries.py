@@ -160,11 +160,9 @@ def persona_projection_clusters(spark: SparkSession, tables_dir: str, k: int = D
 
 
 def elbow_curve(space: PersonaSpace, ks=range(1, 10)) -> list[tuple[int, float]]:
-    out = []
-    for k in ks:
-        _, assigned = P.kmeans(space.scaled, k, "scaled", space.width, SEED)
-        out.append((k, P.mean_distance(assigned)))
-    return out
+    """Mean distance to the nearest centre per k; one sweep advances every k on each pass."""
+    fits = P.kmeans_sweep(space.scaled, ks, "scaled", SEED)
+    return [(k, fits[k][1]) for k in sorted(fits)]
 
 
 def persona_elbow_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,10 +172,15 @@ def persona_elbow_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silhouette_sweep(projection: DataFrame, ks=range(2, 6)) -> list[tuple[int, float]]:
+    """Mean silhouette per k of the projection's own k-means, all k fitted in one sweep."""
+    pts = P.persisted(projection.select("id", F.array("pc1", "pc2").alias("xy"), "pc1", "pc2"))
+    fits = P.kmeans_sweep(pts, ks, "xy", SEED)
     out = []
-    for k in ks:
-        assigned = projection_clusters(projection, k)
+    for k in sorted(fits):
+        assigned = P.assign(pts, fits[k][0], "xy").select(
+            "id", "pc1", "pc2", F.col("cluster").cast("int").alias("cluster"))
         out.append((k, P.silhouette_2d(assigned, k)))
+    pts.unpersist()
     return out
 
 
