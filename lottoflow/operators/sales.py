@@ -197,3 +197,72 @@ def ingest_checks(sales: DataFrame) -> Column:
     return (F.when(~F.coalesce(seven_digit_draw("saledrawnumber"), F.lit(False)), F.lit("bad_draw_number"))
             .when(F.col(CITY).isNull(), F.lit("null_city"))
             .when(F.col("drawsaleamount").isNull(), F.lit("null_amount")))
+
+
+def station_concentration(valid: DataFrame, top: int = 10) -> DataFrame:
+    """How much of each city's yearly sales its largest stations take.
+
+    Per (city, year of the draw number): station count, city total, the top
+    station (ties to the smaller id), its share, the share of the ``top``
+    largest stations and the Herfindahl index (sum of squared station shares).
+    Shares are null when the city total is not positive.
+
+    Rows are first summed per station with partial aggregation, so a city
+    holding a large share of the rows is combined map-side; the ranking window
+    then sees one row per station, bounded by the city's station count.
+    """
+    year = (F.col(DRAW) / 1000).cast("int")
+    stations = (valid.groupBy(CITY, year.alias("year"), "stationid")
+                .agg(F.sum("drawsaleamount").alias("station_amount"))
+                .where(F.col("station_amount").isNotNull()))
+    w = Window.partitionBy(CITY, "year")
+    ranked = (stations
+              .withColumn("_rank", F.row_number().over(w.orderBy(F.col("station_amount").desc(), "stationid")))
+              .withColumn("_city", F.sum("station_amount").over(w)))
+    share = F.when(F.col("_city") > 0, F.col("station_amount").cast("double") / F.col("_city").cast("double"))
+    return (ranked.groupBy(CITY, "year").agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.first("_city").alias("total_amount"),
+        F.min_by("stationid", "_rank").alias("top_station"),
+        F.sum(F.when(F.col("_rank") == 1, share)).alias("top1_share"),
+        F.sum(F.when(F.col("_rank") <= top, share)).alias(f"top{top}_share"),
+        F.sum(share * share).alias("hhi"),
+    ))
+
+
+def late_loads(sales: DataFrame, days: int = 7) -> DataFrame:
+    """Rows loaded more than ``days`` after their draw's first load, per game and year.
+
+    The table carries no draw date, so a draw's earliest load time stands in
+    for it. Per (game, year of the draw number): rows, late rows, total and
+    late amount, both shares, and the longest delay in days.
+
+    First loads are one row per (game, draw): a dimension bounded by the draw
+    calendar, not by the data, and computed with a partial aggregate so a hot
+    draw never sits in one task. The join back lets the runtime size of that
+    side decide between a broadcast and a shuffle join.
+    """
+    rows = (sales.where(seven_digit_draw("saledrawnumber") & F.col("loadtime").isNotNull())
+            .select(GAME, F.col("saledrawnumber").cast("int").alias(DRAW), "loadtime", "drawsaleamount"))
+    first = rows.groupBy(GAME, DRAW).agg(F.min("loadtime").alias("_first"))
+    delay = (F.unix_micros(F.col("loadtime")) - F.unix_micros(F.col("_first"))) / F.lit(86_400_000_000.0)
+    late = F.col("loadtime") > F.col("_first") + F.make_dt_interval(F.lit(days))
+    joined = rows.join(first, [GAME, DRAW]).select(
+        GAME, (F.col(DRAW) / 1000).cast("int").alias("year"), "drawsaleamount",
+        late.alias("_late"), delay.alias("_delay"))
+    out = joined.groupBy(GAME, "year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("_late"), 1)).alias("late_rows"),
+        F.sum("drawsaleamount").alias("total_amount"),
+        F.sum(F.when(F.col("_late"), F.col("drawsaleamount"))).alias("late_amount"),
+        F.max("_delay").alias("max_delay_days"),
+    )
+    return out.select(
+        GAME, "year", "rows", "late_rows",
+        (F.col("late_rows") / F.col("rows")).alias("late_row_share"),
+        "total_amount", F.coalesce(F.col("late_amount"), F.lit(0).cast("decimal(28,2)")).alias("late_amount"),
+        F.when(F.col("total_amount") != 0,
+               F.coalesce(F.col("late_amount"), F.lit(0)).cast("double") / F.col("total_amount").cast("double"))
+        .alias("late_amount_share"),
+        "max_delay_days",
+    )

@@ -429,3 +429,58 @@ FORECAST_ERROR_SUMMARY_SQL = _SGD_SUM + """
 SELECT method, gamename, COUNT(*) AS n_cells, AVG(abs(f - t)) AS mae, AVG(f - t) AS bias,
   AVG(CASE WHEN t <> 0 THEN abs(f - t) / t END) AS mape
 FROM j GROUP BY 1, 2"""
+
+
+STATION_SALES_CONCENTRATION_SQL = """
+WITH valid AS (
+  SELECT *, CAST(saledrawnumber AS INTEGER) AS drawnum FROM draw_sales
+  WHERE regexp_full_match(saledrawnumber, '[0-9]{7}') AND cityname IS NOT NULL
+), st AS (
+  SELECT cityname, CAST(drawnum // 1000 AS INTEGER) AS year, stationid, SUM(drawsaleamount) AS amt
+  FROM valid GROUP BY 1, 2, 3 HAVING SUM(drawsaleamount) IS NOT NULL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY cityname, year ORDER BY amt DESC, stationid ASC NULLS FIRST) AS rk,
+         SUM(amt) OVER (PARTITION BY cityname, year) AS city,
+         CASE WHEN SUM(amt) OVER (PARTITION BY cityname, year) > 0
+              THEN CAST(amt AS DOUBLE) / CAST(SUM(amt) OVER (PARTITION BY cityname, year) AS DOUBLE) END AS share
+  FROM st
+)
+SELECT cityname, year, COUNT(*) AS stations, any_value(city) AS total_amount, arg_min(stationid, rk) AS top_station,
+       SUM(CASE WHEN rk = 1 THEN share END) AS top1_share, SUM(CASE WHEN rk <= 10 THEN share END) AS top10_share,
+       SUM(share * share) AS hhi
+FROM r GROUP BY 1, 2"""
+
+
+def station_sales_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each city's yearly sales taken by its top station and top ten stations, with the
+    Herfindahl index, to spot stations that dominate a city."""
+    return S.station_concentration(S.valid_draw_rows(_sales(spark, tables_dir)))
+
+
+LATE_LOAD_REPORT_SQL = """
+WITH r AS (
+  SELECT gamename, CAST(saledrawnumber AS INTEGER) AS drawnum, loadtime, drawsaleamount FROM draw_sales
+  WHERE regexp_full_match(saledrawnumber, '[0-9]{7}') AND loadtime IS NOT NULL
+), f AS (SELECT gamename, drawnum, MIN(loadtime) AS first_load FROM r GROUP BY 1, 2
+), j AS (
+  SELECT r.gamename, CAST(r.drawnum // 1000 AS INTEGER) AS year, r.drawsaleamount,
+         r.loadtime > f.first_load + INTERVAL 7 DAY AS late,
+         (epoch_us(r.loadtime) - epoch_us(f.first_load)) / 86400000000.0 AS delay
+  FROM r JOIN f ON r.gamename = f.gamename AND r.drawnum = f.drawnum
+), g AS (
+  SELECT gamename, year, COUNT(*) AS rows, COUNT(*) FILTER (WHERE late) AS late_rows,
+         SUM(drawsaleamount) AS total_amount, COALESCE(SUM(drawsaleamount) FILTER (WHERE late), 0) AS late_amount,
+         MAX(delay) AS max_delay_days
+  FROM j GROUP BY 1, 2
+)
+SELECT gamename, year, rows, late_rows, late_rows / rows AS late_row_share, total_amount, late_amount,
+       CASE WHEN total_amount <> 0 THEN CAST(late_amount AS DOUBLE) / CAST(total_amount AS DOUBLE) END
+         AS late_amount_share,
+       max_delay_days
+FROM g"""
+
+
+def late_load_report(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Per game and year, the rows loaded more than ``days`` after their draw's first load and the
+    share of sales they carry: how much a forecast run early would miss."""
+    return S.late_loads(_sales(spark, tables_dir), days)

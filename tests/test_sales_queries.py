@@ -22,6 +22,8 @@ CASES = [
     (Q.daily_sales_backtest, Q.DAILY_SALES_BACKTEST_SQL, 3),
     (Q.draw_forecast_arima_ten_job, Q.DRAW_FORECAST_ARIMA_TEN_JOB_SQL, 3),
     (Q.forecast_error_summary, Q.FORECAST_ERROR_SUMMARY_SQL, 2),
+    (Q.station_sales_concentration, Q.STATION_SALES_CONCENTRATION_SQL, 2),
+    (Q.late_load_report, Q.LATE_LOAD_REPORT_SQL, 2),
 ]
 
 
