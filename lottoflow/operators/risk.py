@@ -266,6 +266,31 @@ def province_daily_trend(replayed: DataFrame, above: int = 2) -> DataFrame:
                  F.count_if(F.col("status") > above).cast("long").alias("alertnum")))
 
 
+def level_transitions(results: DataFrame) -> DataFrame:
+    """Per province and run day, accounts moving from one risk level to another since their previous run.
+
+    Each account's runs are first collapsed to one prediction per day (the
+    latest by preds_time, then result id) with a partial aggregate, so repeated
+    appends and a very active account are combined before the shuffle and an
+    account's window holds at most one row per run day. ``from_level`` is the
+    account's prediction on its previous scored day, whatever the gap; staying
+    on a level counts as a transition to itself. The province is the one of
+    the later run.
+    """
+    runs = (results.where(F.col("preds_time").isNotNull())
+            .groupBy("account", F.substring("preds_time", 1, 10).alias("_day"))
+            .agg(F.max_by(F.struct("prediction", "provincename"),
+                          F.struct("preds_time", "result_uuid")).alias("_r")))
+    w = Window.partitionBy("account").orderBy("_day")
+    moved = runs.select(
+        "_day", F.col("_r.provincename").alias("provincename"),
+        F.lag("_r.prediction").over(w).alias("from_level"), F.col("_r.prediction").alias("to_level"),
+        F.lag("_day").over(w).isNotNull().alias("_has_prev"))
+    return (moved.where(F.col("_has_prev") & F.col("provincename").isNotNull())
+            .groupBy("provincename", F.to_date("_day").alias("run_date"), "from_level", "to_level")
+            .agg(F.count(F.lit(1)).alias("accounts")))
+
+
 def account_range_sample(index: DataFrame, start: int, width: int = 10_000) -> DataFrame:
     """Players whose all-digit account lies strictly between start and start + width."""
     acct = F.col("account")

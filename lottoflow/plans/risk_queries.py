@@ -260,6 +260,28 @@ def province_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ACCOUNT_RANGE_START = 1_000_000
 
+RISK_LEVEL_TRANSITIONS_SQL = """
+WITH d AS (
+  SELECT account, substr(preds_time, 1, 10) AS day, prediction, provincename,
+         row_number() OVER (PARTITION BY account, substr(preds_time, 1, 10)
+                            ORDER BY preds_time DESC, result_uuid DESC) AS rn
+  FROM risk_results WHERE preds_time IS NOT NULL
+), t AS (
+  SELECT day, provincename, prediction AS to_level,
+         lag(prediction) OVER (PARTITION BY account ORDER BY day) AS from_level,
+         lag(day) OVER (PARTITION BY account ORDER BY day) AS prev_day
+  FROM d WHERE rn = 1
+)
+SELECT provincename, CAST(day AS DATE) AS run_date, from_level, to_level, COUNT(*) AS accounts
+FROM t WHERE prev_day IS NOT NULL AND provincename IS NOT NULL GROUP BY 1, 2, 3, 4"""
+
+
+def risk_level_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per province and run day, counts of accounts by (previous level, new level) between an
+    account's consecutive scoring runs: how many players escalate, recover or stay."""
+    return K.level_transitions(_log(spark, tables_dir))
+
+
 ACCOUNT_RANGE_SAMPLE_SQL = f"""
 SELECT account, gender, citytype, age FROM player_index
 WHERE regexp_full_match(account, '[0-9]+')

@@ -17,6 +17,7 @@ CASES = [
     (Q.province_level_counts, Q.PROVINCE_LEVEL_COUNTS_SQL, 2),
     (Q.province_alert_counts, Q.PROVINCE_ALERT_COUNTS_SQL, 1),
     (Q.province_daily_trend, Q.PROVINCE_DAILY_TREND_SQL, 2),
+    (Q.risk_level_transitions, Q.RISK_LEVEL_TRANSITIONS_SQL, 4),
     (Q.account_range_sample, Q.ACCOUNT_RANGE_SAMPLE_SQL, 1),
     (Q.model_registry_serials, Q.MODEL_REGISTRY_SERIALS_SQL, 1),
     (Q.latest_classifier_model, Q.LATEST_CLASSIFIER_MODEL_SQL, 1),
