@@ -168,3 +168,53 @@ def rolling_backtest(sales: DataFrame) -> DataFrame:
     fc = y1 + (y1 - y3) / F.lit(2.0)
     return out.select(*S.CELL, fc.alias("forecast_amount"), F.col("t").alias("true_amount"),
                       F.abs(fc - F.col("t")).alias("abs_error"))
+
+
+METHODS = ("sgd3", "arima10", "arima3")
+
+
+def method_backtest(sales: DataFrame) -> DataFrame:
+    """Every cell with a total, forecast by each of the three job forecasters from earlier draws only.
+
+    Rows are (city, game, drawnum, method, forecast_amount, true_amount, abs_error)
+    for the methods ``sgd3`` (gradient trend on three lags), ``arima10`` (drift
+    over ten lags) and ``arima3`` (drift over three constant-filled lags). Gaps
+    are filled the way each job fills them, from past-only means: the mean raw
+    amount for the gradient trend, the mean cell total for the ten-lag drift,
+    each per series and else per city, else 0. Range frames on the draw number
+    give all ten lags and the running means in one sort per series; the city
+    means take one sort per city over (city, draw) sums.
+    """
+    from pyspark.sql import Window
+
+    cells = S.cell_totals(S.valid_draw_rows(sales))
+    pts = cells.select(*S.CELL, F.col("total_amount").cast("double").alias("t"), "amount_count")
+    by_pair = Window.partitionBy(*S.PAIR).orderBy(S.DRAW)
+    by_city = Window.partitionBy(S.CITY).orderBy(S.DRAW)
+    before = (Window.unboundedPreceding, -1)
+    past_pair = by_pair.rowsBetween(*before)
+    lagged = pts.select(
+        *S.CELL, "t",
+        *[F.max("t").over(by_pair.rangeBetween(-k, -k)).alias(f"_y{k}") for k in range(1, 11)],
+        F.try_divide(F.sum("t").over(past_pair), F.sum("amount_count").over(past_pair)).alias("_p_row"),
+        F.avg("t").over(past_pair).alias("_p_tot"),
+    )
+    city = (pts.groupBy(S.CITY, S.DRAW)
+            .agg(F.sum("t").alias("_s"), F.sum("amount_count").alias("_ac"), F.count("t").alias("_tc")))
+    past_city = by_city.rowsBetween(*before)
+    city = city.select(
+        S.CITY, S.DRAW,
+        F.try_divide(F.sum("_s").over(past_city), F.sum("_ac").over(past_city)).alias("_c_row"),
+        F.try_divide(F.sum("_s").over(past_city), F.sum("_tc").over(past_city)).alias("_c_tot"))
+    out = lagged.where(F.col("t").isNotNull()).join(city, [S.CITY, S.DRAW], "left")
+    row_fill = F.coalesce(F.col("_p_row"), F.col("_c_row"), F.lit(0.0))
+    tot_fill = F.coalesce(F.col("_p_tot"), F.col("_c_tot"), F.lit(0.0))
+    sgd = TS.sgd_trend(F.array(*[F.coalesce(F.col(f"_y{k}"), row_fill) for k in (1, 2, 3)]))
+    arima10 = TS.drift_newest_first(F.array(*[F.coalesce(F.col(f"_y{k}"), tot_fill) for k in range(1, 11)]), 10)
+    arima3 = F.round(TS.drift_newest_first(TS.constant_filled(F.array("_y1", "_y2", "_y3")), 3), 2)
+    per_method = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("method"), fc.alias("forecast_amount"))
+        for name, fc in zip(METHODS, (sgd, arima10, arima3))]))
+    return (out.select(*S.CELL, F.col("t").alias("true_amount"), per_method.alias("_m"))
+            .select(*S.CELL, "_m.method", "_m.forecast_amount", "true_amount",
+                    F.abs(F.col("_m.forecast_amount") - F.col("true_amount")).alias("abs_error")))

@@ -484,3 +484,56 @@ def late_load_report(spark: SparkSession, tables_dir: str, days: int = 7) -> Dat
     """Per game and year, the rows loaded more than ``days`` after their draw's first load and the
     share of sales they carry: how much a forecast run early would miss."""
     return S.late_loads(_sales(spark, tables_dir), days)
+
+
+SALES_FORECAST_BACKTEST_BY_METHOD_SQL = _CELLS + """
+, pts AS (SELECT cityname, gamename, drawnum, CAST(total_amount AS DOUBLE) AS t, amount_count FROM cells)
+, cd AS (SELECT cityname, drawnum, SUM(t) AS s, SUM(amount_count) AS ac, COUNT(t) AS tc FROM pts GROUP BY 1, 2)
+, cmean AS (
+  SELECT cityname, drawnum, SUM(s) OVER w / NULLIF(SUM(ac) OVER w, 0) AS c_row,
+         SUM(s) OVER w / NULLIF(SUM(tc) OVER w, 0) AS c_tot
+  FROM cd WINDOW w AS (PARTITION BY cityname ORDER BY drawnum ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+, lagged AS (
+  SELECT cityname, gamename, drawnum, t, """ + ", ".join(
+    f"MAX(t) OVER (PARTITION BY cityname, gamename ORDER BY drawnum RANGE BETWEEN {k} PRECEDING AND {k} PRECEDING)"
+    f" AS y{k}" for k in range(1, 11)) + """,
+         SUM(t) OVER wp / NULLIF(SUM(amount_count) OVER wp, 0) AS p_row, AVG(t) OVER wp AS p_tot
+  FROM pts WINDOW wp AS (PARTITION BY cityname, gamename ORDER BY drawnum
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+, filled AS (
+  SELECT l.*, COALESCE(p_row, c_row, 0.0) AS frow, COALESCE(p_tot, c_tot, 0.0) AS ftot
+  FROM lagged l LEFT JOIN cmean USING (cityname, drawnum) WHERE t IS NOT NULL)
+, sgd AS (
+  SELECT cityname, gamename, drawnum,
+         COALESCE(y1, frow) + 2 * COALESCE(y2, frow) + 3 * COALESCE(y3, frow) AS s, 0 AS i, 0.0::DOUBLE AS w,
+         false AS done
+  FROM filled
+  UNION ALL
+  SELECT cityname, gamename, drawnum, s, i + 1,
+    w - (0.1 / sqrt(i + 1)) * (14.0 * w - s) / 3.0,
+    abs((w - (0.1 / sqrt(i + 1)) * (14.0 * w - s) / 3.0) - w)
+      < 0.001 * greatest(abs(w - (0.1 / sqrt(i + 1)) * (14.0 * w - s) / 3.0), 1.0)
+  FROM sgd WHERE NOT done AND i < 100)
+, sgd_final AS (
+  SELECT cityname, gamename, drawnum, round_even(4.0 * arg_max(w, i), 2) AS fc FROM sgd GROUP BY 1, 2, 3)
+, c3 AS (
+  SELECT cityname, gamename, drawnum, t,
+    trunc(CASE WHEN y1 IS NULL OR y1 = 0 THEN 4500.0 ELSE y1 END) AS v1,
+    trunc(CASE WHEN y3 IS NULL OR y3 = 0 THEN 4700.0 ELSE y3 END) AS v3
+  FROM filled)
+, f AS (
+  SELECT f.cityname, f.gamename, f.drawnum, 'sgd3' AS method, s.fc AS forecast_amount, f.t AS true_amount
+  FROM filled f JOIN sgd_final s USING (cityname, gamename, drawnum)
+  UNION ALL
+  SELECT cityname, gamename, drawnum, 'arima10',
+         COALESCE(y10, ftot) + (COALESCE(y10, ftot) - COALESCE(y1, ftot)) / 9.0, t FROM filled
+  UNION ALL
+  SELECT cityname, gamename, drawnum, 'arima3', round(v3 + (v3 - v1) / 2.0, 2), t FROM c3)
+SELECT cityname, gamename, drawnum, method, forecast_amount, true_amount, abs(forecast_amount - true_amount) AS abs_error
+FROM f"""
+
+
+def sales_forecast_backtest_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leak-free backtest of all three job forecasters over every draw of every series, one row per
+    method, to compare the methods over time rather than on the last targets only."""
+    return FJ.method_backtest(_sales(spark, tables_dir))
