@@ -136,3 +136,80 @@ def test_ingest_reasons_follow_the_check_order(spark):
                                  "saledrawnumber string, cityname string, drawsaleamount double")
     got = [r[0] for r in rows.select(S.ingest_checks(rows)).collect()]
     assert got == ["null_city", "bad_draw_number", "bad_draw_number", "null_city", "null_amount", None]
+
+
+def test_level_transitions_take_each_days_latest_run(spark):
+    # Made-up scoring log: a same-day rerun, a gap day, a repeated append and a null province.
+    heavy, mild = X.HEAVY, X.LEVEL_NAMES[1]
+    rows = [("u1", "a1", "P", "11", mild, "2023-10-01 03:00:00"),
+            ("u2", "a1", "P", "11", heavy, "2023-10-01 09:00:00"),
+            ("u3", "a1", "P", "11", mild, "2023-10-03 03:00:00"),
+            ("u3", "a1", "P", "11", mild, "2023-10-03 03:00:00"),
+            ("u4", "a2", "P", "11", heavy, "2023-10-02 03:00:00"),
+            ("u5", "a3", "P", "11", mild, "2023-10-01 03:00:00"),
+            ("u6", "a3", None, "11", heavy, "2023-10-02 03:00:00")]
+    log = spark.createDataFrame(rows, "result_uuid string, account string, provincename string, "
+                                      "provinceid string, prediction string, preds_time string")
+    got = [tuple(r) for r in K.level_transitions(log).collect()]
+    assert got == [("P", dt.date(2023, 10, 3), heavy, mild, 1)]
+
+
+def test_late_loads_count_rows_after_a_week_from_the_first_load(spark):
+    t0 = dt.datetime(2023, 1, 1, 12, 0, 0)
+    rows = [("G", "2023001", 10.0, t0), ("G", "2023001", 20.0, t0 + dt.timedelta(days=7)),
+            ("G", "2023001", 30.0, t0 + dt.timedelta(days=8)), ("G", "2023001", 99.0, None),
+            ("G", "2023002", 40.0, t0 + dt.timedelta(days=3)), ("G", "2023001 ", 5.0, t0)]
+    sales = spark.createDataFrame(rows, "gamename string, saledrawnumber string, drawsaleamount double, "
+                                        "loadtime timestamp").withColumn("drawsaleamount",
+                                                                         F.col("drawsaleamount").cast("decimal(18,2)"))
+    r = S.late_loads(sales).collect()
+    assert len(r) == 1
+    r = r[0]
+    assert (r["gamename"], r["year"], r["rows"], r["late_rows"]) == ("G", 2023, 4, 1)
+    assert r["late_row_share"] == pytest.approx(0.25)
+    assert float(r["total_amount"]) == pytest.approx(100.0) and float(r["late_amount"]) == pytest.approx(30.0)
+    assert r["late_amount_share"] == pytest.approx(0.3) and r["max_delay_days"] == pytest.approx(8.0)
+
+
+def test_station_concentration_shares_and_ties(spark):
+    rows = [("C", "2023001", "s1", 60.0), ("C", "2023002", "s2", 20.0), ("C", "2023003", "s2", 10.0),
+            ("C", "2023001", "s3", 10.0), ("C", "2023001", "s4", None),
+            ("D", "2023001", "b", 50.0), ("D", "2023001", "a", 50.0)]
+    sales = spark.createDataFrame(rows, "cityname string, saledrawnumber string, stationid string, "
+                                        "drawsaleamount double").withColumn(
+        "drawsaleamount", F.col("drawsaleamount").cast("decimal(18,2)")).withColumn("gamename", F.lit("G"))
+    got = {r["cityname"]: r for r in S.station_concentration(S.valid_draw_rows(sales)).collect()}
+    c, d = got["C"], got["D"]
+    assert (c["year"], c["stations"], float(c["total_amount"]), c["top_station"]) == (2023, 3, 100.0, "s1")
+    assert c["top1_share"] == pytest.approx(0.6) and c["top10_share"] == pytest.approx(1.0)
+    assert c["hhi"] == pytest.approx(0.46)
+    assert d["top_station"] == "a" and d["top1_share"] == pytest.approx(0.5) and d["hhi"] == pytest.approx(0.5)
+
+
+def _sgd_brute(y1, y2, y3):
+    s, w = y1 + 2 * y2 + 3 * y3, 0.0
+    for i in range(1, 101):
+        nw = w - (0.1 / i ** 0.5) * (14.0 * w - s) / 3.0
+        done = abs(nw - w) < 0.001 * max(abs(nw), 1.0)
+        w = nw
+        if done:
+            break
+    return 4.0 * w
+
+
+def test_method_backtest_uses_only_earlier_draws(spark):
+    from lottoflow.plans import forecast_jobs as FJ
+
+    rows = [("C", "G", f"202300{i}", "s", 100.0 + 10 * (i - 1)) for i in range(1, 6)]
+    sales = spark.createDataFrame(rows, "cityname string, gamename string, saledrawnumber string, stationid string, "
+                                        "drawsaleamount double").withColumn(
+        "drawsaleamount", F.col("drawsaleamount").cast("decimal(18,2)"))
+    got = {(r["drawnum"], r["method"]): r for r in FJ.method_backtest(sales).collect()}
+    assert len(got) == 15
+    first = {m: got[(2023001, m)]["forecast_amount"] for m in FJ.METHODS}
+    assert first == {"sgd3": 0.0, "arima10": 0.0, "arima3": 4800.0}
+    fourth = {m: got[(2023004, m)]["forecast_amount"] for m in FJ.METHODS}
+    assert fourth["sgd3"] == pytest.approx(_sgd_brute(120.0, 110.0, 100.0), abs=0.005)
+    assert fourth["arima3"] == pytest.approx(90.0)
+    assert fourth["arima10"] == pytest.approx(110.0 + (110.0 - 120.0) / 9.0)
+    assert got[(2023004, "arima3")]["abs_error"] == pytest.approx(40.0)
