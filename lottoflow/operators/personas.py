@@ -237,6 +237,26 @@ def _plus_plus(sample: np.ndarray, k: int, seed: int) -> list[list[float]]:
     return [[float(v) for v in c] for c in centres]
 
 
+def _refine_on_sample(sample: np.ndarray, centres: list[list[float]], max_iter: int = 100) -> list[list[float]]:
+    """Lloyd steps on the bounded seed sample, so the passes over the whole data start near a fixed point.
+
+    A cluster that empties on the sample keeps its centre; the full-data steps
+    still decide the final fixed point.
+    """
+    c = np.asarray(centres, dtype=np.float64)
+    for _ in range(max_iter):
+        idx, _ = _nearest_np(sample, c)
+        new = c.copy()
+        for j in range(len(c)):
+            m = idx == j
+            if m.any():
+                new[j] = sample[m].mean(axis=0)
+        if np.array_equal(new, c):
+            break
+        c = new
+    return [[float(v) for v in row] for row in c]
+
+
 def _lloyd_pass(points: DataFrame, centres: dict[int, list[list[float]]], col: str):
     """One Lloyd step for several k at once: each batch is assigned under every k's centres and
     reduced to per-(k, cluster) counts, vector sums, farthest distance and distance sums.
@@ -281,7 +301,8 @@ def kmeans_sweep(points: DataFrame, ks, col: str, seed: int = 1,
     Returns k -> (centres, mean distance of the points to their nearest centre).
     Every pass over ``points`` advances all k that have not settled, so a sweep
     over nine k reads the data about as often as a single k-means does.
-    Seeds are k-means++ draws from a bounded hash sample. An empty cluster is
+    Seeds are k-means++ draws from a bounded hash sample, refined by Lloyd steps
+    on that sample before any pass over the data. An empty cluster is
     re-seeded with the point farthest from its centre. ``points`` should be
     persisted by the caller.
     """
@@ -291,7 +312,7 @@ def kmeans_sweep(points: DataFrame, ks, col: str, seed: int = 1,
     sample = _seed_sample(points, col, seed, max(SEED_SAMPLE, 32 * ks[-1]))
     if not len(sample):
         raise ValueError("k-means needs at least one point")
-    active = {k: _plus_plus(sample, k, seed) for k in ks}
+    active = {k: _refine_on_sample(sample, _plus_plus(sample, k, seed)) for k in ks}
     done: dict[int, tuple[list[list[float]], float]] = {}
     for _ in range(max_iter):
         if not active:
