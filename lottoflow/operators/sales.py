@@ -266,3 +266,22 @@ def late_loads(sales: DataFrame, days: int = 7) -> DataFrame:
         .alias("late_amount_share"),
         "max_delay_days",
     )
+
+
+def yearly_totals(sales: DataFrame) -> DataFrame:
+    """Sales per province, game and year of the draw number, with the previous year's total and growth.
+
+    ``growth`` is total / previous - 1, null when the previous year is absent or
+    not positive. The yearly sums use partial aggregation; the one-year range
+    frame then runs over a series bounded by the number of years.
+    """
+    rows = sales.where(seven_digit_draw("saledrawnumber") & F.col("provincename").isNotNull()
+                       & F.col(GAME).isNotNull())
+    year = F.substring("saledrawnumber", 1, 4).cast("int")
+    totals = rows.groupBy("provincename", GAME, year.alias("year")).agg(
+        F.sum("drawsaleamount").alias("total_amount"), F.count(F.lit(1)).alias("row_count"))
+    w = Window.partitionBy("provincename", GAME).orderBy("year").rangeBetween(-1, -1)
+    prev = F.max("total_amount").over(w)
+    return totals.select(
+        "provincename", GAME, "year", "total_amount", "row_count", prev.alias("prev_total"),
+        F.when(prev > 0, F.col("total_amount").cast("double") / prev.cast("double") - F.lit(1.0)).alias("growth"))

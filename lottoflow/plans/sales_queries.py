@@ -537,3 +537,23 @@ def sales_forecast_backtest_by_method(spark: SparkSession, tables_dir: str) -> D
     """Leak-free backtest of all three job forecasters over every draw of every series, one row per
     method, to compare the methods over time rather than on the last targets only."""
     return FJ.method_backtest(_sales(spark, tables_dir))
+
+
+PROVINCE_GAME_YEARLY_SALES_SQL = """
+WITH v AS (
+  SELECT provincename, gamename, CAST(substr(saledrawnumber, 1, 4) AS INTEGER) AS year, drawsaleamount
+  FROM draw_sales
+  WHERE regexp_full_match(saledrawnumber, '[0-9]{7}') AND provincename IS NOT NULL AND gamename IS NOT NULL
+), t AS (
+  SELECT provincename, gamename, year, SUM(drawsaleamount) AS total_amount, COUNT(*) AS row_count
+  FROM v GROUP BY 1, 2, 3
+)
+SELECT t.provincename, t.gamename, t.year, t.total_amount, t.row_count, p.total_amount AS prev_total,
+       CASE WHEN p.total_amount > 0 THEN CAST(t.total_amount AS DOUBLE) / CAST(p.total_amount AS DOUBLE) - 1.0 END
+         AS growth
+FROM t LEFT JOIN t p ON p.provincename = t.provincename AND p.gamename = t.gamename AND p.year = t.year - 1"""
+
+
+def province_game_yearly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly sales per province and game with the change from the year before."""
+    return S.yearly_totals(_sales(spark, tables_dir))

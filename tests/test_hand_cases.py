@@ -213,3 +213,15 @@ def test_method_backtest_uses_only_earlier_draws(spark):
     assert fourth["arima3"] == pytest.approx(90.0)
     assert fourth["arima10"] == pytest.approx(110.0 + (110.0 - 120.0) / 9.0)
     assert got[(2023004, "arima3")]["abs_error"] == pytest.approx(40.0)
+
+
+def test_yearly_growth_needs_the_year_just_before(spark):
+    rows = [("P", "G", "2020001", 100.0), ("P", "G", "2021005", 100.0), ("P", "G", "2021006", 50.0),
+            ("P", "G", "2023001", 90.0), (None, "G", "2022001", 10.0), ("P", "G", "2022x01", 10.0)]
+    sales = spark.createDataFrame(rows, "provincename string, gamename string, saledrawnumber string, "
+                                        "drawsaleamount double").withColumn(
+        "drawsaleamount", F.col("drawsaleamount").cast("decimal(18,2)"))
+    got = {r["year"]: r for r in S.yearly_totals(sales).collect()}
+    assert sorted(got) == [2020, 2021, 2023]
+    assert got[2020]["growth"] is None and got[2023]["growth"] is None and got[2023]["prev_total"] is None
+    assert got[2021]["row_count"] == 2 and got[2021]["growth"] == pytest.approx(0.5)

@@ -25,6 +25,7 @@ CASES = [
     (Q.station_sales_concentration, Q.STATION_SALES_CONCENTRATION_SQL, 2),
     (Q.late_load_report, Q.LATE_LOAD_REPORT_SQL, 2),
     (Q.sales_forecast_backtest_by_method, Q.SALES_FORECAST_BACKTEST_BY_METHOD_SQL, 4),
+    (Q.province_game_yearly_sales, Q.PROVINCE_GAME_YEARLY_SALES_SQL, 3),
 ]
 
 
