@@ -9,6 +9,7 @@ decodes with these lengths alone, so readers can split the work at will.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,43 +18,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lottoflow.llm import huffman
-from lottoflow.llm.storage import running_start, store
+from lottoflow.llm.storage import running_start
 from lottoflow.llm.tokens import encoder
 
 BLOCK_IDS = 1 << 16
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """(doc_id, n_tokens, ids): whole texts as little-endian 32-bit ids, each followed by ``end_id``.
+    """(doc_id, n_tokens, ids): whole texts as binary ids, each text followed by ``end_id``.
 
-    A null text counts as empty and gives the end id alone. Repeated rows are kept.
+    Ids take 16 bits if the vocabulary fits, else 32; :func:`read_ids` reads both. A null text counts as empty and gives the end id alone. Repeated rows are kept.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end = encoder(tokenizer_path), np.uint32(end_id).tobytes()
+        known, end = encoder(tokenizer_path), array(encoder(tokenizer_path).typecode, [end_id]).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                ids = [known.encode(text or "").tobytes() + end for text in part.column("text").to_pylist()]
+                ids = [found + end for found in known.encode([text or "" for text in part.column("text").to_pylist()])]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
+                    [part.column("doc_id"), pa.array([len(x) // len(end) for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                     names=["doc_id", "n_tokens", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
 
 
+def read_ids(value: bytes, count: int) -> np.ndarray:
+    """The ``count`` ids of a binary value, as unsigned numbers of 16 or 32 bits."""
+    return np.frombuffer(value, "<u2" if len(value) < 4 * count else "<u4")
+
+
 def count_ids(tokens: DataFrame) -> dict[int, int]:
     """How often each id occurs in the whole table; at most one entry per vocabulary item."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for value in batch.column("ids").to_pylist():
-                new = np.bincount(np.frombuffer(value, np.uint32), minlength=len(total))
+            for size, value in zip(batch.column("n_tokens").to_pylist(), batch.column("ids").to_pylist()):
+                new = np.bincount(read_ids(value, size), minlength=len(total))
                 new[:len(total)] += total
                 total = new
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used])], names=["id", "n"])
 
-    counts = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = tokens.select("n_tokens", "ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     return {row["id"]: row["n"] for row in counts.collect()}
 
 
@@ -67,7 +73,7 @@ def write_token_file(tokens: DataFrame, path: str, max_bits: int = huffman.MAX_B
     codes = huffman.canonical_codes(lengths)
 
     def block(ids: list, sizes: list, parts: list) -> pa.RecordBatch:
-        packed, checkpoints = huffman.pack(np.frombuffer(b"".join(parts), np.uint32), lengths, codes)
+        packed, checkpoints = huffman.pack(read_ids(b"".join(parts), sum(sizes)), lengths, codes)
         return pa.RecordBatch.from_pylist([{
             "first_doc": ids[0], "n_tokens": sum(sizes), "doc_ids": ids, "sizes": sizes,
             "checkpoints": checkpoints.tobytes(), "packed": packed}], schema=schema)

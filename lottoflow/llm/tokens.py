@@ -7,49 +7,88 @@ import re
 from array import array
 from functools import lru_cache
 
-import numpy as np
-
 #: Python calls more characters white space than tokenizers do, never fewer, so a cut here is always a token border.
-_SPACE_RUN = re.compile(r"\s\s")
+_SPACE_RUN = re.compile(r"\s\s|\0")
 _BEFORE_WORD = re.compile(r"(?= \S)")
+#: A word of Latin letters, perhaps with a space before and ASCII punctuation behind it. Both kinds of pre-tokenizer
+#: part the word from the punctuation, and neither changes these letters but for their case.
+_PLAIN = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+#: How byte-level vocabularies spell the bytes that are no printable Latin-1 character.
+_BYTE_LETTERS = {byte: 256 + rank for rank, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def split_before_words(text: str) -> list[str]:
-    """Cut a text before every space that starts a word; the pieces joined give the text again.
+    """Cut a text before every space that starts a word and around single newlines.
 
-    Byte-level and word-level pre-tokenizers never put characters from both
-    sides of such a cut into one token, so pieces can be encoded on their own.
+    The pieces joined give the text again. Byte-level and word-level pre-tokenizers never
+    put characters from both sides of such a cut into one token, so pieces can be encoded
+    on their own.
     """
     if _SPACE_RUN.search(text):
         return _BEFORE_WORD.split(text)
-    first, *rest = text.split(" ")
-    pieces = [first, *(f" {word}" for word in rest)]
-    if len(pieces) > 1 and pieces[-1] == " ":
-        pieces[-2:] = [pieces[-2] + " "]
-    return pieces
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
 
 class Encoder:
-    """Encodes texts and remembers the ids of the pieces it has seen, up to ``max_remembered`` of them."""
+    """Encodes texts and remembers words it has seen.
+
+    Most distinct pieces are plain words, so these go to the tokenizer's model
+    without its normalizer and patterns. At most ``max_words`` words and
+    ``max_pieces`` pieces are remembered; beyond that the memory starts afresh.
+    """
 
-    def __init__(self, path: str, max_remembered: int = 500_000):
+    def __init__(self, path: str, max_words: int = 400_000, max_pieces: int = 600_000):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.max_remembered = max_remembered
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of one whole text, without special tokens."""
-        pieces = split_before_words(text)
-        if len(self.known) > self.max_remembered:
-            self.known.clear()
-        new = [piece for piece in dict.fromkeys(pieces) if piece not in self.known]
-        if new:
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[piece] = array("I", found.ids).tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint32)
+        self.model = Tokenizer(self.tokenizer.model)
+        self.typecode = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.max_words, self.max_pieces = max_words, max_pieces
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        whole = self._ids(self.tokenizer, [" Probe"])
+        #: How the model spells a plain word: with its space in the byte alphabet, or in lower case without it.
+        self.with_space = whole == self._ids(self.model, ["\u0120Probe"])
+        self.plain = _PLAIN if self.with_space or whole == self._ids(self.model, ["probe"]) else re.compile(r"(?!)")
+
+    def _ids(self, tokenizer, texts: list[str]) -> list[bytes]:
+        kind = self.typecode
+        return [array(kind, found.ids).tobytes() for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        if len(self.words) > self.max_words:
+            self.words.clear()
+        plain, other = {}, []
+        for piece in pieces:
+            if found := self.plain.fullmatch(piece):
+                space, word, tail = found.groups()
+                word = word.lower() if not self.with_space else space + word
+                plain[piece] = word, tail
+                if tail not in self.words:
+                    self.words[tail], = self._ids(self.tokenizer, [tail])
+            else:
+                other.append(piece)
+        new = list({word for word, _ in plain.values()}.difference(self.words))
+        self.words.update(zip(new, self._ids(self.model, [self._spelled(word) for word in new])))
+        for piece, (word, tail) in plain.items():
+            self.pieces[piece] = self.words[word] + self.words[tail]
+        self.pieces.update(zip(other, self._ids(self.tokenizer, other)))
+
+    @staticmethod
+    def _spelled(word: str) -> str:
+        """A word in the alphabet of the model, which has a letter for each byte."""
+        if word.isascii():
+            return word.replace(" ", "\u0120")
+        return word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of whole texts, without special tokens: 16 bits each if the vocabulary fits, else 32."""
+        split = [split_before_words(text) for text in texts]
+        if len(self.pieces) > self.max_pieces:
+            self.pieces.clear()
+        self._learn(list(set().union(*split).difference(self.pieces)))
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
 
 
 @lru_cache(maxsize=1)
