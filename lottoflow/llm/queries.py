@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lottoflow.llm import quality, token_files
-from lottoflow.llm.storage import new_folder, store
+from lottoflow.llm import fingerprints, packing, quality, token_files
+from lottoflow.llm.storage import new_folder, store, text_or_empty
 from lottoflow.sources.tables import table_path
 
 
@@ -20,6 +20,28 @@ def _tokenizer(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint every document and a copy whose last third comes from the next document.
+
+    Returns both fingerprints, a checksum of the edited text, and how alike the
+    document's fingerprint is to the edited text's and to the next document's.
+    """
+    docs = _read(spark, tables_dir, "documents").select("doc_id", text_or_empty().alias("text"))
+    ranges = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs = fingerprints.with_next(fingerprints.with_fingerprint(docs, "text", "marks"), "doc_id", ["text", "marks"], ranges)
+    size = F.length("text")
+    third = F.floor(size / 3).cast("int")
+    edited = F.concat(F.left("text", size - third), F.left("next_text", third))
+    docs = fingerprints.with_fingerprint(
+        docs.select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "marks", "next_marks"), "edited", "edited_marks")
+    own = fingerprints.mark_hashes("marks")
+    return docs.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.render("marks").alias("fingerprint"), fingerprints.render("edited_marks").alias("edited_fingerprint"),
+        fingerprints.likeness(own, fingerprints.mark_hashes("edited_marks")).alias("near_edited"),
+        fingerprints.likeness(own, fingerprints.mark_hashes("next_marks")).alias("near_next"))
+
+
 def compressed_token_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokenize every document, write the ids as a Huffman-coded token file and read it back.
 
@@ -44,3 +66,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (judged.withColumn("base_failed", quality.fails_base()).withColumn("rule", quality.rejected_by(rules))
             .select("doc_id", *(f"statistics.{c}" for c in quality.COUNTS[:5]), "base_failed",
                     (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"), "rule"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens along a curve of alike documents; one row per piece."""
+    docs = _read(spark, tables_dir, "documents")
+    return packing.pack_documents(docs, _tokenizer("byte_bpe_50k.json"), end_id=1).drop("ids")
