@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lottoflow.llm import bytetext as B
+from lottoflow.llm.storage import bounded_sample
 
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
@@ -223,8 +224,8 @@ def fit_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, **
     At most ``max_labelled`` labelled documents, spread evenly by a hash of their id, reach
     the driver, as counts only. Rows with a null id or quality are left out.
     """
-    known = (labels.select("doc_id", "quality").where("doc_id is not null and quality is not null")
-             .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_labelled))
+    known = labels.select("doc_id", "quality").where("doc_id is not null and quality is not null")
+    known = bounded_sample(known, "doc_id", max_labelled)
     sample = (with_statistics(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"))
               .select("doc_id", "quality", "statistics.*").orderBy(F.xxhash64("doc_id"), *COUNTS, "quality").toPandas())
     return learn_rules({c: sample[c].to_numpy() for c in COUNTS}, sample["quality"].to_numpy() == 0, **options)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lottoflow.llm import fingerprints, packing, quality, token_files
+from lottoflow.llm import bytepair, fingerprints, language, packing, quality, setjoin, token_files, urls, warc
 from lottoflow.llm.storage import new_folder, store, text_or_empty
 from lottoflow.sources.tables import table_path
 
@@ -72,3 +72,60 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens along a curve of alike documents; one row per piece."""
     docs = _read(spark, tables_dir, "documents")
     return packing.pack_documents(docs, _tokenizer("byte_bpe_50k.json"), end_id=1).drop("ids")
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document with byte-level BPE and decode the ids; returns the size and a checksum of both."""
+    docs = _read(spark, tables_dir, "documents")
+    coded = bytepair.encode_and_decode(docs, _tokenizer("byte_bpe_50k.tiktoken"))
+    return coded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+#: Hosts and paths that people have decided on; the longest rule that fits a page wins.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by its URL: fixed rules first, mined rules for the rest.
+
+    A page's label is that of the document whose number stands in its path; a document
+    of low quality or with toxic text counts as bad.
+    """
+    pages = (_read(spark, tables_dir, "pages").select("page_id", urls.url_host().alias("host"), urls.url_path().alias("path"))
+             .withColumn("tokens", urls.url_tokens()))
+    bad = (F.coalesce(F.col("quality") == 0, F.lit(False)) | F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("bad")
+    labels = _read(spark, tables_dir, "labels").select("doc_id", bad)
+    number = F.expr("try_cast(regexp_extract(path, '/([0-9]+)[^/]*/?$', 1) as bigint)")
+    rules = urls.mine_rules(pages.withColumn("doc_id", number).join(labels, "doc_id"))
+    matched = urls.match_rules(pages, store(rules, "url-rules"), "page_id")
+    rule = urls.fixed_rule(URL_RULES)
+    verdict = F.coalesce(F.create_map(*(F.lit(x) for pair in URL_RULES.items() for x in pair))[F.col("rule")],
+                         F.when(F.col("confidence").isNotNull(), "block").otherwise("allow"))
+    return (pages.join(matched, "page_id", "left").withColumn("rule", rule)
+            .select("page_id", "host", "path", "rule", verdict.alias("verdict"), "confidence", "rule_tokens"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC archives, read these back and merge their indexes into one capture history.
+
+    The table has no capture times, so pages count as captured one second apart, in order of their number.
+    """
+    path = new_folder(spark, "archives")
+    warc.write_archives(_read(spark, tables_dir, "pages").withColumn("captured_at", F.timestamp_seconds("page_id")), path)
+    entries = store(warc.read_archives(spark, path), "archive-index")
+    return warc.merge_indexes(entries).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict the language of every document with a model learned from four fifths of the labelled ones."""
+    docs = _read(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.fit(docs.where(~held_out))
+    return (language.with_language(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out.alias("held_out"), F.col("language.name").alias("lang_pred"), "language.score"))
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link documents whose three-word shingles agree to nine tenths, and name each group after its smallest id."""
+    return setjoin.link_documents(_read(spark, tables_dir, "documents"), words=3, percent=90)

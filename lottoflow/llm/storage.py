@@ -48,6 +48,13 @@ def running_start(df: DataFrame, order: list[str], size: str, start: str) -> Dat
             .withColumn(start, F.col("_offset") + F.col("_within")).drop("_range", "_offset", "_within"))
 
 
+def bounded_sample(df: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, chosen evenly by a hash of ``key`` and in its order; all rows if there are fewer."""
+    share = size / max(1, df.count())
+    place = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / (1 << 30)
+    return df.where(place <= 1.1 * share + 1e-9).orderBy(place, key).limit(size)
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
