@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lottoflow.llm import bytetext as B
 from lottoflow.llm.storage import bounded_sample
@@ -175,7 +176,8 @@ def with_language(docs: DataFrame, model: Model, column: str = "language") -> Da
     """
     docs = docs.drop(column)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = docs.schema.add(column, "struct<name:string,score:double>")
+    kind = T.StructType([T.StructField("name", T.StringType()), T.StructField("score", T.DoubleType())])
+    schema = T.StructType([*docs.schema.fields, T.StructField(column, kind)])
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value

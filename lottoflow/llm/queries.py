@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lottoflow.llm import bytepair, fingerprints, language, packing, quality, setjoin, token_files, urls, warc
+from lottoflow.llm import bytepair, fingerprints, language, packing, passages, quality, setjoin, token_files, urls, warc
 from lottoflow.llm.storage import new_folder, store, text_or_empty
 from lottoflow.sources.tables import table_path
 
@@ -129,3 +129,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link documents whose three-word shingles agree to nine tenths, and name each group after its smallest id."""
     return setjoin.link_documents(_read(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every byte that a 200-byte string found elsewhere covers, all copies included; returns what is left as a checksum."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", text_or_empty().alias("text"))
+    cut = passages.remove_repeats(docs, length=200, keep_first=False)
+    return cut.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))
