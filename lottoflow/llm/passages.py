@@ -64,14 +64,14 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
     return first, last, hashes[gram]
 
 
-def _rank(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(stable order, rank of each item) with equal keys of equal rank."""
-    order = np.argsort(keys, kind="stable")
-    fresh = np.ones(len(keys), bool)
+def _rank(keys: np.ndarray) -> np.ndarray:
+    """Rank of each key among the distinct keys."""
+    order = np.argsort(keys)
+    fresh = np.zeros(len(keys), np.int64)
     fresh[1:] = keys[order][1:] != keys[order][:-1]
     rank = np.empty(len(keys), np.int64)
-    rank[order] = np.cumsum(fresh) - 1
-    return order, rank
+    rank[order] = np.cumsum(fresh)
+    return rank
 
 
 def previous_factor(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,14 +80,15 @@ def previous_factor(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[
     Suffixes are sorted by doubling up to ``length`` bytes, ties by position. A suffix whose
     longest previous factor reaches ``length`` then follows its previous occurrence in suffix order.
     """
-    padded = np.concatenate([data, np.zeros(2 * length, np.uint8)])
-    rank, known = padded.astype(np.int64), 1
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = sum(padded[k:k + len(data)].astype(np.uint64) << np.uint64(56 - 8 * k) for k in range(8))
+    rank, known = _rank(eight), 8
     while known < length:
         move = min(known, length - known)
         ahead = np.concatenate([rank[move:], np.zeros(move, np.int64)])
-        _, rank = _rank(rank * (rank.max() + 1) + ahead)
-        known += move
-    order, same = _rank(rank[starts])
+        rank, known = _rank(rank * (rank.max() + 1) + ahead), known + move
+    same = rank[starts]
+    order = np.argsort(same * len(same) + np.arange(len(same)))
     equal = same[order][1:] == same[order][:-1]
     previous, following = np.full(len(starts), -1), np.full(len(starts), -1)
     previous[order[1:][equal]] = order[:-1][equal]
@@ -116,56 +117,84 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _segments(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """The bytes of each run: (gram, doc_id, first, bytes)."""
-    listed = runs.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "first", "last")).alias("runs"))
+    """The bytes of each run: (gram, doc_id, first, frequent, bytes)."""
+    listed = runs.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "first", "last", "frequent")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary())
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
-                rows = [(run["gram"], row["doc_id"], run["first"], row["text"][run["first"]:run["last"] + length])
+                rows = [(run["gram"], row["doc_id"], run["first"], run["frequent"], row["text"][run["first"]:run["last"] + length])
                         for row in batch.slice(at, 64).to_pylist() for run in row["runs"]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                    names=["gram", "doc_id", "first", "bytes"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                                 names=["gram", "doc_id", "first", "frequent", "bytes"])
 
     return docs.join(listed, "doc_id").select("doc_id", F.col("text").cast("binary").alias("text"), "runs").mapInArrow(
-        cut, "gram long, doc_id long, first long, bytes binary")
+        cut, "gram long, doc_id long, first long, frequent boolean, bytes binary")
+
+
+def repeats_in_group(values: list[bytes], length: int, keep_first: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(segment, first, last): runs of repeated windows in segments given in document order.
+
+    Equal segments are searched once: a later copy repeats as a whole. Of the rest, only segments
+    with a window whose hash occurs elsewhere go into the suffix array.
+    """
+    places: dict[bytes, int] = {}
+    distinct = np.fromiter((places.setdefault(value, len(places)) for value in values), np.int64, len(values))
+    own, where = np.unique(distinct, return_index=True)
+    copied = np.bincount(distinct) > 1
+    whole = np.ones(len(values), bool)
+    whole[where] = copied & (not keep_first)
+    owners, firsts, lasts = [np.flatnonzero(whole)], [np.zeros(whole.sum(), np.int64)], [
+        np.array([len(values[k]) - length for k in np.flatnonzero(whole)], np.int64)]
+
+    def joined(chosen: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sizes = np.array([len(values[k]) for k in chosen], np.int64)
+        begins, windows = np.cumsum(sizes) - sizes, sizes - length + 1
+        starts = np.repeat(begins - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+        return np.frombuffer(b"".join(values[k] for k in chosen), np.uint8), begins, starts
+
+    data, begins, starts = joined(where)
+    hashes = B.span_hash(B.running_hash(data), starts, starts + length)
+    hashes_in_order = np.sort(hashes)
+    twice = hashes_in_order[1:][hashes_in_order[1:] == hashes_in_order[:-1]]
+    if len(twice):
+        found = twice[np.minimum(np.searchsorted(twice, hashes), len(twice) - 1)] == hashes
+        chosen = where[np.unique(np.searchsorted(begins, starts[found], "right") - 1)]
+        data, begins, starts = joined(chosen)
+        previous, following = previous_factor(data, starts, length)
+        flags = np.zeros(len(data) + 1, bool)
+        flags[starts[previous >= 0 if keep_first else (previous >= 0) | (following >= 0)]] = True
+        first, last = _spans(flags)
+        owner = np.searchsorted(begins, first, "right") - 1
+        owners.append(chosen[owner]), firsts.append(first - begins[owner]), lasts.append(last - begins[owner])
+    return np.concatenate(owners), np.concatenate(firsts), np.concatenate(lasts)
 
 
 def _repeats_in_groups(segments: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Spans of repeated windows, from suffix arrays over whole groups of segments."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size, gram = [], 0, None
+        docs, begins, values, size, gram = [], [], [], 0, None
 
         def repeats() -> pa.RecordBatch:
-            sizes = np.array([len(row[3]) for row in rows], np.int64)
-            data = np.frombuffer(b"".join(row[3] for row in rows), np.uint8)
-            begins, windows = np.cumsum(sizes) - sizes, sizes - length + 1
-            starts = np.repeat(begins - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-            previous, following = previous_factor(data, starts, length) if len(rows) > 1 else (np.full(len(starts), -1),) * 2
-            repeated = previous >= 0 if keep_first else (previous >= 0) | (following >= 0)
-            flags = np.zeros(len(data) + 1, bool)
-            flags[starts[repeated]] = True
-            first, last = _spans(flags)
-            owner = np.searchsorted(begins, first, "right") - 1
-            shift = np.array([row[2] for row in rows], np.int64)[owner] - begins[owner] if len(rows) else first
-            return pa.RecordBatch.from_arrays(
-                [pa.array([rows[k][1] for k in owner], pa.int64()), pa.array(first + shift), pa.array(last + shift)],
-                names=["doc_id", "first", "last"])
+            owner, first, last = repeats_in_group(values, length, keep_first)
+            shift = np.array(begins, np.int64)[owner]
+            return pa.RecordBatch.from_arrays([pa.array(np.array(docs, np.int64)[owner]), pa.array(first + shift),
+                                               pa.array(last + shift)], names=["doc_id", "first", "last"])
 
         for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if row[0] != gram and size > GROUP_BYTES:
+            for own, doc, begin, value in zip(*(column.to_pylist() for column in batch.columns)):
+                if own != gram and size > GROUP_BYTES:
                     yield repeats()
-                    rows, size = [], 0
-                gram = row[0]
-                rows.append(row)
-                size += len(row[3])
-        if rows:
+                    docs, begins, values, size = [], [], [], 0
+                gram = own
+                docs.append(doc), begins.append(begin), values.append(value)
+                size += len(value)
+        if docs:
             yield repeats()
 
-    return (segments.repartition("gram").sortWithinPartitions("gram", "doc_id", "first")
-            .select("gram", "doc_id", "first", "bytes").mapInArrow(search, SPAN))
+    return (segments.select("gram", "doc_id", "first", "bytes").repartition("gram")
+            .sortWithinPartitions("gram", "doc_id", "first").mapInArrow(search, SPAN))
 
 
 def _repeats_by_digest(segments: DataFrame, length: int, keep_first: bool) -> DataFrame:
@@ -197,10 +226,11 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True,
     runs = store(_runs(docs, length), "window-runs")
     grams = runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
     shared = runs.join(grams, "gram").select("doc_id", "first", "last", "gram", (F.col("n") > max_group).alias("frequent"))
-    shared = store(shared, "shared-runs")
-    spans = _repeats_in_groups(_segments(docs, shared.where("not frequent"), length), length, keep_first)
-    if not shared.where("frequent").isEmpty():
-        spans = spans.union(_repeats_by_digest(_segments(docs, shared.where("frequent"), length), length, keep_first))
+    segments = store(_segments(docs, shared, length), "segments")
+    spans = _repeats_in_groups(segments.where("not frequent"), length, keep_first)
+    frequent = segments.where("frequent")
+    if not frequent.isEmpty():
+        spans = spans.union(_repeats_by_digest(frequent, length, keep_first))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
