@@ -92,6 +92,5 @@ def with_next(df: DataFrame, key: str, columns: list[str], ranges: int) -> DataF
     at_cut = F.array_contains(F.slice(cut_array(cuts), F.col("_range") + 1, F.lit(1)), F.col(key))
     df = df.withColumn("_place", F.explode(F.when(at_cut, F.concat(homes, above)).otherwise(homes)))
     order = Window.partitionBy("_place.range").orderBy("_place.guest", F.desc_nulls_last(key))
-    for column in columns:
-        df = df.withColumn(f"next_{column}", F.lead(column).over(order))
-    return df.where(~F.col("_place.guest")).drop("_range", "_place")
+    df = df.withColumn("_next", F.lead(F.struct(*columns)).over(order)).where(~F.col("_place.guest"))
+    return df.withColumns({f"next_{column}": F.col(f"_next.{column}") for column in columns}).drop("_range", "_place", "_next")
