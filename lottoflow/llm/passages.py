@@ -198,7 +198,7 @@ def _repeats_in_groups(segments: DataFrame, length: int, keep_first: bool) -> Da
 
 
 def _repeats_by_digest(segments: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    """Spans of repeated windows of very frequent grams: each window is a row with a 128-bit digest."""
+    """Spans of repeated windows of very frequent grams: each window of the distinct segments is a row with a 128-bit digest."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, begin, value in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "first", "bytes"))):
@@ -208,13 +208,21 @@ def _repeats_by_digest(segments: DataFrame, length: int, keep_first: bool) -> Da
                 yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(two), pa.array(np.full(len(at), doc)), pa.array(at + begin)],
                                                  names=["one", "two", "doc_id", "first"])
 
-    windows = segments.mapInArrow(digest, "one long, two long, doc_id long, first long")
-    groups = (windows.groupBy("one", "two").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first")).alias("original"))
-              .where("n > 1"))
+    # Equal segments go once: each later copy repeats as a whole.
+    place = F.struct("doc_id", "first")
+    named = segments.withColumn("content", F.sha2("bytes", 256))
+    contents = named.groupBy("content").agg(F.count("*").alias("copies"), F.min(place).alias("original"), F.first("bytes").alias("bytes"))
+    copied = contents.where("copies > 1").select("content", "original")
+    copies = named.select("doc_id", "first", "content", (F.octet_length("bytes") - length).alias("more")).join(copied, "content")
+    if keep_first:
+        copies = copies.where(place != F.col("original"))
+    windows = contents.select("original.*", "bytes").mapInArrow(digest, "one long, two long, doc_id long, first long")
+    groups = windows.groupBy("one", "two").agg(F.count("*").alias("n"), F.min(place).alias("earliest")).where("n > 1")
     repeated = windows.join(groups, ["one", "two"])
     if keep_first:
-        repeated = repeated.where(F.struct("doc_id", "first") != F.col("original"))
-    return repeated.select("doc_id", "first", F.col("first").alias("last"))
+        repeated = repeated.where(place != F.col("earliest"))
+    return (copies.select("doc_id", "first", (F.col("first") + F.col("more")).alias("last"))
+            .union(repeated.select("doc_id", "first", F.col("first").alias("last"))))
 
 
 def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True, max_group: int = 5000) -> DataFrame:
