@@ -86,12 +86,6 @@ def utc_text(ts: str | Column, pattern: str) -> Column:
     return F.date_format(F.to_utc_timestamp(col_(ts), F.current_timezone()), pattern)
 
 
-def format_time(ts: str | Column, style: str = "full") -> Column:
-    """Run time as full text, as a date, or as a compact folder name."""
-    patterns = {"full": "yyyy-MM-dd HH:mm:ss", "date": "yyyy-MM-dd", "compact": "yyyyMMddHHmmss"}
-    return utc_text(ts, patterns[style])
-
-
 def elapsed_ms(start: str | Column, end: str | Column) -> Column:
     """Whole milliseconds between two instants, truncated toward zero; null if either is null."""
     diff = F.unix_micros(col_(end)) - F.unix_micros(col_(start))
@@ -107,25 +101,6 @@ def epoch_ms_of_date(c: str | Column) -> Column:
     return F.coalesce(F.when(ok, days * F.lit(86400000)), F.lit(0)).cast("long")
 
 
-def shift_days(c: str | Column, n: int) -> Column:
-    """Add (or, when negative, subtract) whole days."""
-    return F.date_add(col_(c), n)
-
-
-def round_half_even(c: str | Column, places: int = 2) -> Column:
-    return F.bround(col_(c), places)
-
-
-def round_half_up(c: str | Column, places: int = 2) -> Column:
-    """Round half away from zero."""
-    return F.round(col_(c), places)
-
-
-def trunc_toward_zero(c: str | Column) -> Column:
-    c = col_(c)
-    return F.when(c >= 0, F.floor(c)).otherwise(F.ceil(c))
-
-
 def argmax_one_hot(c: str | Column) -> Column:
     """Set the first largest slot to 1 and every other slot to 0."""
     a = col_(c)

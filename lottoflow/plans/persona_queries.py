@@ -192,7 +192,7 @@ def persona_silhouette_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def persona_k_exploration(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Elbow, silhouette and projection tables for choosing the number of segments."""
-    out_dir = out_dir or output_dir(spark, "persona_exploration")
+    out_dir = out_dir or output_dir(spark, "persona_exploration", tables_dir)
     space = PersonaSpace(spark, _profiles(spark, tables_dir))
     proj = space.projection()
     sinks.replace_table(proj, os.path.join(out_dir, "projection"))
@@ -208,7 +208,7 @@ def persona_build(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, n: i
                   out_dir: str | None = None) -> DataFrame:
     """Encode, scale and cluster customers into k segments; save the described centres, each id's
     cluster with its 2-D projection, and a separate clustering of the projection."""
-    out_dir = out_dir or output_dir(spark, "persona_build")
+    out_dir = out_dir or output_dir(spark, "persona_build", tables_dir)
     space = PersonaSpace(spark, _profiles(spark, tables_dir), limit_ids=n)
     clusters = space.clusters(k)
     proj = space.projection()

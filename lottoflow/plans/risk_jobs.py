@@ -30,6 +30,7 @@ from lottoflow.operators import metrics as M
 from lottoflow.operators import registry as R
 from lottoflow.operators import risk as K
 from lottoflow.sources import sinks
+from lottoflow.sources.tables import path_kind
 
 REGISTRY_COLUMNS = ["model_record_uuid", "model_type", "algorithm", "num_trees", "max_depth", "modelnumber",
                     "runtype", "runuser", "start_time", "end_time", "take_time", "model_file_path",
@@ -109,14 +110,18 @@ def combined_registry(spark: SparkSession, base: DataFrame, registry_path: str)
 
 
 def train_and_register(spark: SparkSession, labelled: DataFrame, base_registry: DataFrame, models_root: str,
-                       registry_path: str, seed: int = 0, trees: int = 3, depth: int = 4, bins: int = 32) -> DataFrame:
-    """Train, evaluate, save under a new timestamped folder and append one registry row; return the run's row."""
+                       registry_path: str, seed: int = 0, trees: int = 3, depth: int = 4, bins: int = 32,
+                       run_name: str | None = None) -> DataFrame:
+    """Train, evaluate, save under a new folder and append one registry row; return the run's row.
+
+    The folder is named ``run_name``, else after the time.
+    """
     start = dt.datetime.now(dt.timezone.utc)
     model, _train, test = fit_risk_model(labelled, seed, trees, depth, bins)
     metrics = evaluate(model, test).first()
     counts = (K.train_split(labelled, seed).agg(F.count_if(F.col("split") == "train").alias("tr"),
                                                 F.count_if(F.col("split") == "test").alias("te")).first())
-    path = os.path.join(models_root, start.strftime("%Y%m%d%H%M%S%f"))
+    path = os.path.join(models_root, run_name or start.strftime("%Y%m%d%H%M%S%f"))
     model.write().overwrite().save(path)
     end = dt.datetime.now(dt.timezone.utc)
     new = spark.createDataFrame(
@@ -156,10 +161,9 @@ def load_latest_model(spark: SparkSession, registry: DataFrame) -> tuple[str, Pi
     latest = R.latest_classifier(registry).first()
     if latest is None:
         return None
-    try:
-        return latest["model_record_uuid"], PipelineModel.load(latest["model_file_path"])
-    except Exception:  # a registry row whose folder is gone or was never written by this library
+    if path_kind(spark, latest["model_file_path"]) is None:  # the folder is gone, or never was in reach
         return None
+    return latest["model_record_uuid"], PipelineModel.load(latest["model_file_path"])
 
 
 def as_of_text(as_of: dt.datetime) -> str:
@@ -252,9 +256,11 @@ def daily_cycle(spark: SparkSession, info: DataFrame, index: DataFrame, base_reg
     labelled = spark.read.parquet(training_path)
     registry = combined_registry(spark, base_registry, registry_path)
     if not _done(spark, os.path.join(run, "train")):
-        if retrain or load_latest_model(spark, registry) is None:
+        name = f"cycle-{as_of:%Y%m%d%H%M%S}"  # tells a restart that the stopped run had registered its model
+        registered = not registry.where(F.col("model_file_path").endswith(f"/{name}")).isEmpty()
+        if not registered and (retrain or load_latest_model(spark, registry) is None):
             train_and_register(spark, labelled, base_registry, os.path.join(out_root, "models"), registry_path,
-                               seed)
+                               seed, run_name=name)
         _mark(spark, os.path.join(run, "train"), "train")
     registry = combined_registry(spark, base_registry, registry_path)
     if not _done(spark, os.path.join(run, "score")):

@@ -90,7 +90,7 @@ SELECT * FROM labelled"""
 
 def risk_label_build(spark: SparkSession, tables_dir: str, seed: int = 0, out_dir: str | None = None) -> DataFrame:
     """Label every player and overwrite the training table; returns the stored rows."""
-    path = out_dir or output_dir(spark, "risk_training")
+    path = out_dir or output_dir(spark, "risk_training", tables_dir)
     J.write_training_table(_labelled(spark, tables_dir, seed), path)
     return spark.read.parquet(path).select(*K.LABELLED_COLUMNS)
 
@@ -242,7 +242,7 @@ def province_risk_report(spark: SparkSession, tables_dir: str, day: dt.date | st
     """Daily province report (level counts of the day, all-history alerts) written by run date."""
     log = _log(spark, tables_dir)
     day = day or K.latest_day(log)
-    return J.run_report(spark, log, day, out_dir or output_dir(spark, "risk_report"))
+    return J.run_report(spark, log, day, out_dir or output_dir(spark, "risk_report", tables_dir))
 
 
 PROVINCE_DAILY_TREND_SQL = _STREAKS + """
@@ -399,7 +399,7 @@ FROM t WHERE preds_ts IS NOT NULL GROUP BY account, preds_ts"""
 def risk_log_compact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drop repeated appends, quarantine unreadable times, keep the last write per account and time;
     written by run date (a rerun rewrites the same table)."""
-    out_dir = out_dir or output_dir(spark, "risk_log_compact")
+    out_dir = out_dir or output_dir(spark, "risk_log_compact", tables_dir)
     compact, bad = K.compact_log(_log(spark, tables_dir))
     from lottoflow.sources import sinks
 
@@ -423,7 +423,7 @@ def _ensure_model(spark: SparkSession, tables_dir: str, out_root: str) -> None:
 
 def risk_model_train(spark: SparkSession, tables_dir: str, out_root: str | None = None, seed: int = 0) -> DataFrame:
     """Train the forest on labelled players, evaluate on held-out ones, save and register it."""
-    out_root = out_root or output_dir(spark, "risk")
+    out_root = out_root or output_dir(spark, "risk", tables_dir)
     labelled = _labelled(spark, tables_dir, seed)
     return J.train_and_register(spark, labelled, read_table(spark, tables_dir, "model_registry"),
                                 os.path.join(out_root, "models"), os.path.join(out_root, "model_registry"), seed)
@@ -432,7 +432,7 @@ def risk_model_train(spark: SparkSession, tables_dir: str, out_root: str | None
 def risk_scoring_run(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
                      out_root: str | None = None) -> DataFrame:
     """Score every labelled player with the newest model, extend streaks and append the run to the log."""
-    out_root = out_root or output_dir(spark, "risk")
+    out_root = out_root or output_dir(spark, "risk", tables_dir)
     as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     _ensure_model(spark, tables_dir, out_root)
     registry = J.combined_registry(spark, read_table(spark, tables_dir, "model_registry"),
@@ -444,7 +444,7 @@ def risk_scoring_run(spark: SparkSession, tables_dir: str, as_of: dt.datetime |
 def risk_daily_cycle(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None, retrain: bool = False,
                      out_root: str | None = None) -> DataFrame:
     """Scheduled run: relabel, retrain if asked, score, extend streaks and report the day per province."""
-    out_root = out_root or output_dir(spark, "risk")
+    out_root = out_root or output_dir(spark, "risk", tables_dir)
     as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     return J.daily_cycle(spark, _info(spark, tables_dir), _index(spark, tables_dir),
                          read_table(spark, tables_dir, "model_registry"), _log(spark, tables_dir), out_root, as_of,

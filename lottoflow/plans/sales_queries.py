@@ -7,6 +7,7 @@ after the tables; the test suite runs them in DuckDB and compares.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,10 +60,10 @@ SELECT g.cityname, g.gamename, g.drawnum, c.cityname IS NOT NULL AS has_sales
 FROM grid g LEFT JOIN cells c USING (cityname, gamename, drawnum)"""
 
 
-def forecast_grid_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_grid_cells(spark: SparkSession, tables_dir: str, targets: Sequence[int] | None = None) -> DataFrame:
     """Every city, game and target draw to forecast, flagged when it has sales."""
     valid = S.valid_draw_rows(_sales(spark, tables_dir))
-    return S.grid_cells(valid, S.cell_totals(valid))
+    return S.grid_cells(valid, S.cell_totals(valid), targets)
 
 
 DRAW_LAG_HISTORY_SQL = _CELLS + """
@@ -74,10 +75,11 @@ LEFT JOIN cells c2 ON c2.cityname = g.cityname AND c2.gamename = g.gamename AND
 LEFT JOIN cells c3 ON c3.cityname = g.cityname AND c3.gamename = g.gamename AND c3.drawnum = g.drawnum - 3"""
 
 
-def draw_lag_history(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+def draw_lag_history(spark: SparkSession, tables_dir: str, n: int = 3,
+                     targets: Sequence[int] | None = None) -> DataFrame:
     """Totals of the n draw numbers before each forecast cell, gaps left null."""
     valid = S.valid_draw_rows(_sales(spark, tables_dir))
-    return S.lag_history(S.forecast_grid(valid), S.cell_totals(valid), n)
+    return S.lag_history(S.forecast_grid(valid, targets), S.cell_totals(valid), n)
 
 
 FALLBACK_ROW_MEANS_SQL = _CELLS + """
@@ -124,11 +126,11 @@ SELECT g.cityname, g.gamename, g.drawnum, COALESCE(CAST(c.total_amount AS DOUBLE
 FROM grid g LEFT JOIN cells c USING (cityname, gamename, drawnum)"""
 
 
-def forecast_with_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_with_actuals(spark: SparkSession, tables_dir: str, targets: Sequence[int] | None = None) -> DataFrame:
     """Actual sales beside every forecast cell, zero where the draw had none."""
     valid = S.valid_draw_rows(_sales(spark, tables_dir))
     cells = S.cell_totals(valid)
-    return S.attach_actuals(S.forecast_grid(valid), cells)
+    return S.attach_actuals(S.forecast_grid(valid, targets), cells)
 
 
 # The gradient-descent loop of the trend forecaster, unrolled by a recursive CTE.
@@ -165,9 +167,9 @@ SGD_TREND_FORECAST_SQL = _CELLS + _FILLED3 + """
 SELECT cityname, gamename, drawnum, forecast_amount FROM sgd_final"""
 
 
-def sgd_trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sgd_trend_forecast(spark: SparkSession, tables_dir: str, targets: Sequence[int] | None = None) -> DataFrame:
     """Gradient-descent trend through the origin on the last three totals, one step ahead."""
-    return FJ.sgd_forecasts(_sales(spark, tables_dir))
+    return FJ.sgd_forecasts(_sales(spark, tables_dir), targets)
 
 
 LINEAR_TREND_FORECAST_SQL = _CELLS + """
@@ -184,9 +186,10 @@ LINEAR_TREND_FORECAST_SQL = _CELLS + """
 SELECT cityname, gamename, drawnum, (y1 + y2 + y3) / 3.0 + (y3 - y1) / 2.0 * (8.0 - 2.0) AS forecast_amount FROM l"""
 
 
-def linear_trend_forecast(spark: SparkSession, tables_dir: str, at: float = 8.0) -> DataFrame:
+def linear_trend_forecast(spark: SparkSession, tables_dir: str, at: float = 8.0,
+                          targets: Sequence[int] | None = None) -> DataFrame:
     """Least-squares line on the last three totals, read at a fixed position."""
-    return FJ.linear_trend_forecasts(_sales(spark, tables_dir), None, at)
+    return FJ.linear_trend_forecasts(_sales(spark, tables_dir), targets, at)
 
 
 SERIES_FIRST_DIFFERENCE_SQL = _CELLS + """
@@ -262,7 +265,7 @@ def approx_draw_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 def draw_sales_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate raw draw sales, quarantine bad rows with a reason, write the clean table by game and year."""
-    out_dir = out_dir or output_dir(spark, "draw_sales_ingest")
+    out_dir = out_dir or output_dir(spark, "draw_sales_ingest", tables_dir)
     return ingest_draw_sales(spark, _sales(spark, tables_dir), out_dir)
 
 
@@ -276,24 +279,26 @@ def ingest_draw_sales(spark: SparkSession, sales: DataFrame, out_dir: str) -> Da
             "stationid", "drawsaleamount", "loadtime"]
     sinks.replace_table(clean.select(*cols), f"{out_dir}/clean", ["gameid", "draw_year"])
     sinks.replace_table(tagged.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/clean").select(*cols)
+    # With its own schema, else Spark reads the digits of the game folders as numbers.
+    return spark.read.schema(clean.select(*cols).schema).parquet(f"{out_dir}/clean").select(*cols)
 
 
 def draw_forecast_sgd_job(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None,
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None, targets: Sequence[int] | None = None) -> DataFrame:
     """Three-lag gradient-trend forecast beside the actual for every cell, appended by run date."""
     run_date = run_date or dt.date.today()
-    table = out_dir or output_dir(spark, "sales_forecast")
-    rows = FJ.sgd_job_rows(_sales(spark, tables_dir), None, run_date)
+    table = out_dir or output_dir(spark, "sales_forecast", tables_dir)
+    rows = FJ.sgd_job_rows(_sales(spark, tables_dir), targets, run_date)
     return FJ.run_dated_forecast_job(spark, rows, table, run_date)
 
 
 def draw_forecast_arima_three_job(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None,
-                                  out_dir: str | None = None) -> DataFrame:
+                                  out_dir: str | None = None,
+                                  targets: Sequence[int] | None = None) -> DataFrame:
     """Three-lag ARIMA forecast with constant filling and rounding, appended by run date."""
     run_date = run_date or dt.date.today()
-    table = out_dir or output_dir(spark, "sales_forecast_test")
-    rows = FJ.arima_three_job_rows(_sales(spark, tables_dir), None, run_date)
+    table = out_dir or output_dir(spark, "sales_forecast_test", tables_dir)
+    rows = FJ.arima_three_job_rows(_sales(spark, tables_dir), targets, run_date)
     return FJ.run_dated_forecast_job(spark, rows, table, run_date)
 
 
@@ -323,15 +328,16 @@ LEFT JOIN dims d ON d.cityname = l.cityname AND d.gamename = l.gamename
 GROUP BY l.drawnum, l.cityname, l.gamename, d.gameid"""
 
 
-def draw_forecast_arima_ten_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def draw_forecast_arima_ten_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                targets: Sequence[int] | None = None) -> DataFrame:
     """Ten-lag ARIMA forecast with mean-of-totals gap filling beside the actual; a rerun replaces its targets."""
-    table = out_dir or output_dir(spark, "sales_forecast_arima")
-    return FJ.run_arima_ten_job(spark, _sales(spark, tables_dir), table)
+    table = out_dir or output_dir(spark, "sales_forecast_arima", tables_dir)
+    return FJ.run_arima_ten_job(spark, _sales(spark, tables_dir), table, targets)
 
 
-def forecast_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_error_summary(spark: SparkSession, tables_dir: str, targets: Sequence[int] | None = None) -> DataFrame:
     """MAE, bias and MAPE of the three draw forecasters per game over the same target cells."""
-    return FJ.forecast_errors(_sales(spark, tables_dir))
+    return FJ.forecast_errors(_sales(spark, tables_dir), targets)
 
 
 ROLLING_DRAW_BACKTEST_SQL = _CELLS + """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -11,11 +12,10 @@ OUTPUT_DIR_CONF = "spark.lottoflow.outputDir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "lottoflow",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for: AQE on, UTC, Arrow, no UI."""
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -23,6 +23,8 @@ def build_session(master: str = "local[*]", app_name: str = "lottoflow",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions:  # else the cluster's own setting holds
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -52,9 +54,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Folder for a job's tables: ``spark.lottoflow.outputDir`` if set, else beside the checkpoints."""
+def output_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """Folder for a job's tables: below ``spark.lottoflow.outputDir`` if set, else beside the checkpoints.
+
+    Each input folder gets its own, so runs over different tables never mix.
+    """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
         root = os.path.join(os.path.dirname(checkpoint_dir(spark).rstrip("/")), "lottoflow-tables")
-    return os.path.join(root, name)
+    source = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(root, source, name)

@@ -17,6 +17,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``folder``, ``file`` or None if nothing is there, asked of the path's own file system (any URI Spark reads)."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(at):
+        return None
+    return "folder" if store.getFileStatus(at).isDirectory() else "file"
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
                     partition_column: str | None = None, lower_bound: int | None = None,
                     upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:

@@ -18,14 +18,14 @@ from lottoflow.streaming import totals as T
 
 def draw_sales_stream_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-draw cell totals kept current as sales rows arrive, late rows included."""
-    out_dir = out_dir or output_dir(spark, "draw_sales_stream_totals")
+    out_dir = out_dir or output_dir(spark, "draw_sales_stream_totals", tables_dir)
     return T.stream_table_totals(spark, tables_dir, "draw_sales", out_dir, S.valid_draw_rows, list(S.CELL),
                                  "drawsaleamount")
 
 
 def daily_sales_stream_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily totals per city and game kept current as rows arrive."""
-    out_dir = out_dir or output_dir(spark, "daily_sales_stream_totals")
+    out_dir = out_dir or output_dir(spark, "daily_sales_stream_totals", tables_dir)
     return T.stream_table_totals(spark, tables_dir, "day_sales", out_dir,
                                  lambda df: df.where(F.col("cityname").isNotNull()),
                                  ["cityname", "gamename", "saletime"], "daysaleamount")
@@ -33,6 +33,6 @@ def daily_sales_stream_totals(spark: SparkSession, tables_dir: str, out_dir: str
 
 def risk_alert_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alerts for accounts whose consecutive heavy predictions exceed two, corrected by late rows."""
-    out_dir = out_dir or output_dir(spark, "risk_alert_stream")
+    out_dir = out_dir or output_dir(spark, "risk_alert_stream", tables_dir)
     A.run_alert_stream(spark, tables_dir, out_dir)
     return A.current_alerts(spark, out_dir)

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lottoflow.sources.tables import path_kind
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -38,7 +40,7 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: Struct
     """
     path = os.path.join(tables_dir, f"{name}.parquet")
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if path_kind(spark, path) == "folder":
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
