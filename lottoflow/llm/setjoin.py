@@ -1,4 +1,4 @@
-"""Jaccard self-join of documents on word shingles with signature trees; no link is lost.
+"""Jaccard self-join of documents on word shingles with signature trees.
 
 1. Documents with equal shingle sets form one class; only classes are compared.
 2. Each class cuts its set into parts by hash. Linked sets differ in few
@@ -23,7 +23,7 @@ from lottoflow.llm.components import connected_components
 from lottoflow.llm.storage import store
 
 CLASS_RATIO = 1.5
-TINY_PART = 3
+SURE_PARTS = 45
 LEAF = 8
 CHUNK_SHINGLES = 1 << 20
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -68,8 +68,14 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     than ``spare``. Near its upper end a set also joins the next class, to meet
     larger partners. Parts with very few shingles would match by chance; a set leaves out
     up to ``spare`` of them.
+
+    From nine tenths on, that loses no link. Below, parts are so small that many sets have
+    more tiny ones than that. Sets of at least ``SURE_PARTS`` parts then leave out all of them:
+    hashing spreads the differences so that linked sets agree on a third of all parts, and the
+    chance that no larger part is among these is below one in 10,000.
     """
     size, t = len(shingles), percent / 100
+    tiny = 3 if percent >= 90 else 2
     level = int(np.floor(np.log(size) / np.log(CLASS_RATIO) + 1e-9))
     found = []
     for own in (level, level + 1):
@@ -77,7 +83,7 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
             break
         limit = CLASS_RATIO ** (own + 1)
         differ = int(2 * limit * (1 - t) / (1 + t))
-        spare = differ // 12 + (differ > 3)
+        spare = differ // (12 if percent >= 90 else 5) + (differ > 3)
         parts = differ + spare + 1
         part = ((B.mix(shingles ^ np.uint64(own)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         counts = np.bincount(part, minlength=parts)
@@ -86,8 +92,11 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         np.cumsum(B.mix(shingles[order] + np.uint64(7)), out=total[1:])
         ends = np.cumsum(counts)
         signature = total[ends] - total[ends - counts] + np.arange(parts).astype(np.uint64) * np.uint64(B.BASE)
-        keep = counts > TINY_PART
-        found.append(B.mix(signature[keep if (~keep).sum() <= spare else slice(None)] + np.uint64(own << 20)))
+        least = tiny
+        while (counts <= least).sum() > spare and least >= 0 and (percent >= 90 or parts < SURE_PARTS):
+            least -= 1
+        keep = counts > least
+        found.append(B.mix(signature[keep] + np.uint64(own << 20)))
     return np.concatenate(found)
 
 
@@ -170,13 +179,14 @@ def _blocks(spark_docs: DataFrame, words: int, percent: int) -> DataFrame:
     return connected_components(edges).withColumnsRenamed({"node": "class_id", "root": "block"})
 
 
-def _tasks(members: DataFrame) -> DataFrame:
+def _tasks(members: DataFrame, percent: int) -> DataFrame:
     """(doc_id, class_id, task): each block, or each pair of its chunks whose sizes can match, is a task."""
     running = Window.partitionBy("block").orderBy("n_shingles", "class_id")
     members = members.withColumn("chunk", F.floor(F.sum("n_shingles").over(running) / CHUNK_SHINGLES))
-    chunks = members.select("block", "chunk").distinct()
-    other = chunks.select("block", F.col("chunk").alias("partner"))
-    pairs = chunks.join(other, "block").select(
+    chunks = members.groupBy("block", "chunk").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+    other = chunks.select("block", F.col("chunk").alias("partner"), F.col("low").alias("other_low"), F.col("high").alias("other_high"))
+    can_match = (100 * F.col("high") >= percent * F.col("other_low")) & (100 * F.col("other_high") >= percent * F.col("low"))
+    pairs = chunks.join(other, "block").where(can_match).select(
         "block", "chunk", F.xxhash64("block", F.least("chunk", "partner"), F.greatest("chunk", "partner")).alias("task"))
     return members.join(pairs, ["block", "chunk"]).select("doc_id", "class_id", "task")
 
@@ -222,7 +232,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     docs = docs.select("doc_id", "text")
     classes = store(docs.mapInArrow(classify, "doc_id long, n_shingles long, class_id long"), "shingle-classes")
     firsts = classes.where("n_shingles > 0").groupBy("class_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    tasks = _tasks(_blocks(docs, words, percent).join(firsts, "class_id"))
+    tasks = _tasks(_blocks(docs, words, percent).join(firsts, "class_id"), percent)
     roots = connected_components(_tree_links(docs.join(tasks, "doc_id"), words, percent))
     named = (firsts.join(roots, firsts["class_id"] == roots["node"]).select("class_id", "root", "doc_id"))
     names = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
