@@ -126,3 +126,9 @@ def clean_number(c: str | Column) -> Column:
     t = F.regexp_replace(col_(c).cast("string"), r"^\s+|\s+$", "")
     ok = t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
     return F.coalesce(F.when(ok, t.try_cast("double")), F.lit(0.0))
+
+
+def one_hot(value: Column, vocabulary: Sequence[str]) -> Column:
+    """An array with 1.0 in the slot of the value and 0.0 elsewhere: one expression, however many values there are."""
+    known = F.lit(list(vocabulary)).cast("array<string>")
+    return F.transform(known, lambda v: F.when(value.cast("string") == v, 1.0).otherwise(0.0))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
-from lottoflow.functions.scalars import daypart_slots
+from lottoflow.functions.scalars import daypart_slots, one_hot
 
 CATEGORY_FIELDS = ["job", "address", "education", "game_id", "payment", "risk", "reputation"]
 # Binary fields: the value coded 1 (female; married) and the text shown for each side when decoding.
@@ -38,7 +39,8 @@ FIELD_ORDER = [
 ]
 ONE_VALUE = {"gender": FEMALE, "marriage": MARRIED}
 OTHER_VALUE = {"gender": MALE, "marriage": SINGLE}
-MAX_VOCABULARY = 100_000
+#: Centres and points nearer to each other than this are equal up to summation-order rounding.
+TOLERANCE = 1e-9
 
 
 def vocabularies(profiles: DataFrame) -> DataFrame:
@@ -58,9 +60,7 @@ class Layout:
 
     @staticmethod
     def from_vocabularies(vocab_df: DataFrame) -> Layout:
-        rows = vocab_df.limit(MAX_VOCABULARY + 1).collect()
-        if len(rows) > MAX_VOCABULARY:
-            raise ValueError("category vocabularies exceed the encoding limit")
+        rows = vocab_df.collect()  # as long as one encoded row
         vocab: dict[str, list[str]] = {f: [] for f in CATEGORY_FIELDS}
         for r in sorted(rows, key=lambda r: (r["field"], r["slot"])):
             vocab[r["field"]].append(r["value"])
@@ -81,22 +81,21 @@ class Layout:
         return p + w
 
 
-def _block(field: str, kind: str, layout: Layout) -> list[Column]:
+def _block(field: str, kind: str, layout: Layout) -> Column:
     c = F.col(field)
     if kind == "binary":
-        return [F.when(c == F.lit(ONE_VALUE[field]), 1.0).otherwise(0.0)]
+        return one_hot(c, [ONE_VALUE[field]])
     if kind == "number":
-        return [F.coalesce(c.cast("double"), F.lit(0.0))]
+        return F.array(F.coalesce(c.cast("double"), F.lit(0.0)))
     if kind == "daypart":
-        d = daypart_slots(c)
-        return [d[i] for i in range(3)]
-    return [F.when(c == F.lit(v), 1.0).otherwise(0.0) for v in layout.vocab[field]]
+        return daypart_slots(c)
+    return one_hot(c, layout.vocab[field])
 
 
 def encode(profiles: DataFrame, layout: Layout) -> DataFrame:
     """(id, features): one vector per id; repeated rows of an id are copies and count once."""
-    slots = [x for field, kind in FIELD_ORDER for x in _block(field, kind, layout)]
-    return profiles.dropDuplicates(["id"]).select("id", F.array(*slots).alias("features"))
+    slots = F.concat(*[_block(field, kind, layout) for field, kind in FIELD_ORDER])
+    return profiles.dropDuplicates(["id"]).select("id", slots.alias("features"))
 
 
 def _summary(df: DataFrame, col: str, metrics: tuple[str, ...]):
@@ -211,50 +210,15 @@ def assign(points: DataFrame, centres: list[list[float]], col: str) -> DataFrame
     return points.mapInPandas(run, schema)
 
 
-SEED_SAMPLE = 4096
-
-
-def _seed_sample(points: DataFrame, col: str, seed: int, size: int) -> np.ndarray:
-    """A bounded, repeatable sample for seeding: the ``size`` points with the smallest seeded hash.
-
-    A top-``size`` by hash is the same whatever the partitioning, and only
-    ``size`` vectors reach the driver.
-    """
-    rows = (points.select(col).orderBy(F.xxhash64(F.col(col), F.lit(seed)), F.col(col)).limit(size).collect())
-    return np.array([r[col] for r in rows], dtype=np.float64)
-
-
-def _plus_plus(sample: np.ndarray, k: int, seed: int) -> list[list[float]]:
-    """k-means++ seeds from the sample: first the lowest-hash point, then draws weighted by squared distance."""
-    rng = np.random.default_rng(seed + k)
-    centres = [sample[0]]
-    d2 = ((sample - sample[0]) ** 2).sum(axis=1)
-    while len(centres) < k:
-        total = d2.sum()
-        j = int(rng.choice(len(sample), p=d2 / total)) if total > 0 else len(centres) % len(sample)
-        centres.append(sample[j])
-        d2 = np.minimum(d2, ((sample - sample[j]) ** 2).sum(axis=1))
-    return [[float(v) for v in c] for c in centres]
-
-
-def _refine_on_sample(sample: np.ndarray, centres: list[list[float]], max_iter: int = 100) -> list[list[float]]:
-    """Lloyd steps on the bounded seed sample, so the passes over the whole data start near a fixed point.
-
-    A cluster that empties on the sample keeps its centre; the full-data steps
-    still decide the final fixed point.
-    """
-    c = np.asarray(centres, dtype=np.float64)
-    for _ in range(max_iter):
-        idx, _ = _nearest_np(sample, c)
-        new = c.copy()
-        for j in range(len(c)):
-            m = idx == j
-            if m.any():
-                new[j] = sample[m].mean(axis=0)
-        if np.array_equal(new, c):
-            break
-        c = new
-    return [[float(v) for v in row] for row in c]
+def _seeds(points: DataFrame, k: int, col: str, seed: int) -> list[list[float]]:
+    """Starting centres from Spark's own k-means: k-means|| seeding and a few steps, both over all points."""
+    vectors = points.select(array_to_vector(F.col(col)).alias("features"))
+    if k == 1:
+        found = [vectors.agg(Summarizer.mean(F.col("features"))).first()[0]]
+    else:
+        found = KMeans(k=k, initMode="k-means||", maxIter=20, seed=seed).fit(vectors).clusterCenters()
+    centres = [[float(v) for v in centre] for centre in found]
+    return centres + centres[:1] * (k - len(centres))
 
 
 def _lloyd_pass(points: DataFrame, centres: dict[int, list[list[float]]], col: str):
@@ -294,55 +258,44 @@ def _lloyd_pass(points: DataFrame, centres: dict[int, list[list[float]]], col: s
     return {k: (new, sizes, dsum.get(k, 0.0)) for k, (new, sizes, _) in out.items()}
 
 
-def kmeans_sweep(points: DataFrame, ks, col: str, seed: int = 1,
-                 max_iter: int = 300) -> dict[int, tuple[list[list[float]], float]]:
+def kmeans_sweep(points: DataFrame, ks, col: str, seed: int = 1) -> dict[int, tuple[list[list[float]], float]]:
     """Lloyd k-means for every k in ``ks`` at once, each to its own fixed point.
 
     Returns k -> (centres, mean distance of the points to their nearest centre).
     Every pass over ``points`` advances all k that have not settled, so a sweep
-    over nine k reads the data about as often as a single k-means does.
-    Seeds are k-means++ draws from a bounded hash sample, refined by Lloyd steps
-    on that sample before any pass over the data. An empty cluster is
-    re-seeded with the point farthest from its centre. ``points`` should be
-    persisted by the caller.
+    over nine k reads the data about as often as a single k-means does. An empty
+    cluster is re-seeded with the point farthest from its centre; it stays empty only
+    if there are fewer distinct points than clusters. Each pass lowers the total
+    distance, so the passes end. ``points`` should be persisted by the caller.
     """
     ks = sorted(set(int(k) for k in ks))
     if not ks or ks[0] < 1:
         raise ValueError("k must be at least 1")
-    sample = _seed_sample(points, col, seed, max(SEED_SAMPLE, 32 * ks[-1]))
-    if not len(sample):
+    if points.isEmpty():
         raise ValueError("k-means needs at least one point")
-    active = {k: _refine_on_sample(sample, _plus_plus(sample, k, seed)) for k in ks}
+    active = {k: _seeds(points, k, col, seed) for k in ks}
     done: dict[int, tuple[list[list[float]], float]] = {}
-    for _ in range(max_iter):
-        if not active:
-            break
-        stepped = _lloyd_pass(points, active, col)
-        for k, (new, sizes, dsum) in stepped.items():
+    while active:
+        for k, (new, sizes, dsum) in _lloyd_pass(points, active, col).items():
             centres = active[k]
             empty = [j for j in range(k) if sizes[j] == 0]
-            if empty:
-                far = (assign(points, centres, col).orderBy(F.col("distance").desc())
-                       .limit(len(empty)).collect())
-                for j, r in zip(empty, far):
-                    new[j] = [float(v) for v in r[col]]
-            settled = not empty and all(_close(n, c) for n, c in zip(new, centres))
+            far = (assign(points, centres, col).where(F.col("distance") > TOLERANCE)
+                   .orderBy(F.col("distance").desc()).limit(len(empty)).collect()) if empty else []
+            for j, r in zip(empty, far):
+                new[j] = [float(v) for v in r[col]]
             active[k] = [c if c is not None else centres[j] for j, c in enumerate(new)]
-            if settled:
-                done[k] = (active.pop(k), dsum / max(sum(sizes), 1))
-    for k, centres in active.items():
-        done[k] = (centres, mean_distance(assign(points, centres, col)))
+            if not far and all(_close(n, c) for n, c in zip(active[k], centres)):
+                done[k] = (active.pop(k), dsum / sum(sizes))
     return done
 
 
-def kmeans(points: DataFrame, k: int, col: str, dims: int, seed: int = 1,
-           max_iter: int = 300) -> tuple[list[list[float]], DataFrame]:
+def kmeans(points: DataFrame, k: int, col: str, seed: int = 1) -> tuple[list[list[float]], DataFrame]:
     """Lloyd k-means to a fixed point: (centres, points with ``cluster`` and ``distance``)."""
-    centres, _ = kmeans_sweep(points, [k], col, seed, max_iter)[k]
+    centres, _ = kmeans_sweep(points, [k], col, seed)[k]
     return centres, assign(points, centres, col)
 
 
-def _close(a: list[float], b: list[float], tol: float = 1e-9) -> bool:
+def _close(a: list[float], b: list[float], tol: float = TOLERANCE) -> bool:
     """Centres equal up to summation-order rounding."""
     return all(abs(x - y) <= tol * (1.0 + abs(y)) for x, y in zip(a, b))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,11 +75,15 @@ def max_rule_labels(joined: DataFrame) -> DataFrame:
     return joined.select("account", F.array_max(_levels_array()).cast("int").alias("label"))
 
 
-def train_split(labelled: DataFrame, seed: int = 0, train_fraction: float = 0.7) -> DataFrame:
+def split_name(seed: int = 0, train_fraction: float = 0.7) -> Column:
     """'train' or 'test' from a seeded hash of the account alone: repeatable under any partitioning."""
     h = key_hash(F.lit(f"{seed}|split|"), F.col("account"))
-    return labelled.select("account", F.when(h < F.lit(train_fraction * 2 ** 32), "train")
-                           .otherwise("test").alias("split"))
+    return F.when(h < F.lit(train_fraction * 2 ** 32), "train").otherwise("test")
+
+
+def train_split(labelled: DataFrame, seed: int = 0, train_fraction: float = 0.7) -> DataFrame:
+    """(account, split) of every labelled player."""
+    return labelled.select("account", split_name(seed, train_fraction).alias("split"))
 
 
 def gender_frequency_index(labelled: DataFrame) -> DataFrame:
@@ -91,11 +96,10 @@ def gender_frequency_index(labelled: DataFrame) -> DataFrame:
     return counts.select("gender", "frequency", (F.row_number().over(w) - 1).cast("double").alias("gender_index"))
 
 
-def model_inputs(labelled: DataFrame, gender_index: DataFrame) -> DataFrame:
-    """The thirteen model inputs: age (null as 0), gender index, then the eleven features."""
-    gi = gender_index.select("gender", "gender_index")
-    return (labelled.join(gi, "gender", "left")
-            .withColumn("age", F.coalesce(F.col("age").cast("double"), F.lit(0.0))))
+def gender_indexer(labelled: DataFrame) -> StringIndexerModel:
+    """Gives each gender the index of :func:`gender_frequency_index`, row by row and without a join."""
+    return StringIndexer(inputCol="gender", outputCol="gender_index", stringOrderType="frequencyDesc",
+                         handleInvalid="keep").fit(labelled)
 
 
 def fit_ranges(train_rows: DataFrame, cols: list[str]) -> list[tuple[float, float]]:

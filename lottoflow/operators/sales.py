@@ -21,10 +21,6 @@ CITY, GAME, DRAW = "cityname", "gamename", "drawnum"
 PAIR = (CITY, GAME)
 CELL = (CITY, GAME, DRAW)
 
-# Largest game-and-target list expanded inline onto the city list. Beyond it
-# the grid is built by a replicated equi-join instead.
-MAX_INLINE_TARGETS = 10_000
-
 
 def valid_draw_rows(sales: DataFrame) -> DataFrame:
     """Rows usable for forecasting: seven-digit draw text and a city name; adds ``drawnum``."""
@@ -64,28 +60,15 @@ def target_table(valid: DataFrame, targets: Sequence[int] | None) -> DataFrame:
     return games.withColumn(DRAW, F.explode(F.array(*[F.lit(int(t)) for t in targets])))
 
 
-def expand_rows(left: DataFrame, right: DataFrame, max_inline: int = MAX_INLINE_TARGETS) -> DataFrame:
-    """Every row of ``left`` paired with every row of ``right``, without a cross join.
+def expand_rows(left: DataFrame, right: DataFrame, buckets: int = 32) -> DataFrame:
+    """Every row of ``left`` paired with every row of ``right``, as an equi-join.
 
-    A small right side (bounded by ``max_inline`` rows, checked here) becomes a
-    literal array exploded onto each left row: no shuffle at all. A larger one
-    is spread over buckets and met by a replicated equi-join, so the work is
-    spread over as many tasks as there are buckets.
+    ``right`` is dealt over buckets and ``left`` copied into each, so the output is
+    made in as many tasks as there are buckets. Both sides are dimensions, not facts.
     """
-    head = right.limit(max_inline + 1).collect()
-    cols = right.columns
-    if len(head) <= max_inline:
-        if not head:
-            return left.limit(0).select(*left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c)
-                                                         for c in cols])
-        arr = F.array(*[F.struct(*[F.lit(r[c]).cast(right.schema[c].dataType).alias(c) for c in cols])
-                        for r in head])
-        return left.withColumn("_pair", F.explode(arr)).select(*left.columns, *[F.col("_pair." + c) for c in cols])
-    n = right.count()
-    buckets = max(2, -(-n // max_inline))
-    r = right.withColumn("_b", F.pmod(F.xxhash64(*cols), F.lit(buckets)))
-    l = left.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return l.join(r, "_b").drop("_b")
+    dealt = right.withColumn("_bucket", F.pmod(F.xxhash64(*right.columns), F.lit(buckets)))
+    copies = left.withColumn("_bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    return copies.join(dealt, "_bucket").drop("_bucket")
 
 
 def forecast_grid(valid: DataFrame, targets: Sequence[int] | None = None) -> DataFrame:
@@ -230,7 +213,7 @@ def station_concentration(valid: DataFrame, top: int = 10) -> DataFrame:
     ))
 
 
-def late_loads(sales: DataFrame, days: int = 7) -> DataFrame:
+def late_loads(sales: DataFrame, days: int = 7, salts: int = 32) -> DataFrame:
     """Rows loaded more than ``days`` after their draw's first load, per game and year.
 
     The table carries no draw date, so a draw's earliest load time stands in
@@ -238,16 +221,18 @@ def late_loads(sales: DataFrame, days: int = 7) -> DataFrame:
     late amount, both shares, and the longest delay in days.
 
     First loads are one row per (game, draw): a dimension bounded by the draw
-    calendar, not by the data, and computed with a partial aggregate so a hot
-    draw never sits in one task. The join back lets the runtime size of that
-    side decide between a broadcast and a shuffle join.
+    calendar, not by the data, and computed with a partial aggregate. For the join
+    back, each is copied ``salts`` times and the rows of a draw are spread over the
+    copies, so a hot draw never sits in one task.
     """
     rows = (sales.where(seven_digit_draw("saledrawnumber") & F.col("loadtime").isNotNull())
             .select(GAME, F.col("saledrawnumber").cast("int").alias(DRAW), "loadtime", "drawsaleamount"))
-    first = rows.groupBy(GAME, DRAW).agg(F.min("loadtime").alias("_first"))
+    first = (rows.groupBy(GAME, DRAW).agg(F.min("loadtime").alias("_first"))
+             .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))))
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64("loadtime", "drawsaleamount"), F.lit(salts)))
     delay = (F.unix_micros(F.col("loadtime")) - F.unix_micros(F.col("_first"))) / F.lit(86_400_000_000.0)
     late = F.col("loadtime") > F.col("_first") + F.make_dt_interval(F.lit(days))
-    joined = rows.join(first, [GAME, DRAW]).select(
+    joined = rows.join(first, [GAME, DRAW, "_salt"]).select(
         GAME, (F.col(DRAW) / 1000).cast("int").alias("year"), "drawsaleamount",
         late.alias("_late"), delay.alias("_delay"))
     out = joined.groupBy(GAME, "year").agg(

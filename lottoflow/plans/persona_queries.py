@@ -40,7 +40,7 @@ class PersonaSpace:
         return P.persisted(P.project(self.scaled, means, comps))
 
     def clusters(self, k: int, seed: int = SEED) -> DataFrame:
-        _, assigned = P.kmeans(self.scaled, k, "scaled", self.width, seed)
+        _, assigned = P.kmeans(self.scaled, k, "scaled", seed)
         return assigned.select("id", F.col("cluster").cast("int").alias("cluster"), "distance")
 
     def release(self) -> None:
@@ -150,7 +150,7 @@ def persona_centre_profiles(spark: SparkSession, tables_dir: str, k: int = DEFAU
 
 def projection_clusters(projection: DataFrame, k: int, seed: int = SEED) -> DataFrame:
     pts = projection.select("id", F.array("pc1", "pc2").alias("xy"), "pc1", "pc2")
-    _, assigned = P.kmeans(pts, k, "xy", 2, seed)
+    _, assigned = P.kmeans(pts, k, "xy", seed)
     return assigned.select("id", "pc1", "pc2", F.col("cluster").cast("int").alias("cluster"))
 
 

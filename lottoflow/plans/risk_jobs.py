@@ -20,7 +20,7 @@ import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import MinMaxScaler, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import MinMaxScaler, SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -52,9 +52,8 @@ def write_training_table(labelled: DataFrame, path: str) -> None:
 
 def scaled_model_inputs(labelled: DataFrame, seed: int = 0) -> DataFrame:
     """account, split and the thirteen inputs min-max scaled with ranges of the training rows only."""
-    split = K.train_split(labelled, seed)
-    gi = K.gender_frequency_index(labelled)
-    x = K.model_inputs(labelled, gi).join(split, "account")
+    x = (K.gender_indexer(labelled).transform(labelled).withColumn("split", K.split_name(seed))
+         .withColumn("age", F.coalesce(F.col("age").cast("double"), F.lit(0.0))))
     ranges = K.fit_ranges(x.where(F.col("split") == "train"), K.MODEL_INPUTS)
     return x.select("account", "split", K.apply_ranges(K.MODEL_INPUTS, ranges).alias("scaled"))
 
@@ -76,11 +75,9 @@ def fit_risk_model(labelled: DataFrame, seed: int = 0, trees: int = 3, depth: in
 
     Returns (model, train rows, test rows).
     """
-    split = K.train_split(labelled, seed)
-    rows = labelled.join(split, "account")
+    rows = labelled.withColumn("split", K.split_name(seed))
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
-    indexer = StringIndexer(inputCol="gender", outputCol="gender_index", stringOrderType="frequencyDesc",
-                            handleInvalid="keep").fit(labelled)
+    indexer = K.gender_indexer(labelled)
     rest = Pipeline(stages=risk_pipeline(seed, trees, depth, bins)).fit(indexer.transform(train))
     return PipelineModel(stages=[indexer, *rest.stages]), train, test
 

@@ -5,11 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _gathered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows of a partition folder in few tasks, so that it gets few files; adaptive execution splits a large one."""
+    return df.hint("rebalance", *map(F.col, partition_by)) if partition_by else df
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrite the whole table (the training table, a clean ingest)."""
-    writer = df.write.mode("overwrite")
+    writer = _gathered(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -21,7 +27,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     Dynamic partition overwrite makes appends idempotent: running the same
     forecast date or scoring run twice leaves one copy of its rows.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from lottoflow.operators import risk as K
-from lottoflow.streaming.totals import table_stream
+from lottoflow.streaming.totals import BATCH_BYTES, table_stream
 
 ALERT_COLUMNS = ["result_uuid", "account", "provincename", "preds_time", "status"]
 
@@ -42,7 +42,8 @@ def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def run_alert_stream(spark: SparkSession, tables_dir: str, out_dir: str, above: int = 2) -> None:
+def run_alert_stream(spark: SparkSession, tables_dir: str, out_dir: str, above: int = 2,
+                     batch_bytes: int = BATCH_BYTES) -> None:
     """Process every available log row and bring the alert table up to date."""
     log_path, alert_path, touched_path = (os.path.join(out_dir, p) for p in ("log", "alerts", "touched"))
     schema = spark.read.parquet(os.path.join(tables_dir, "risk_results.parquet")).schema
@@ -60,7 +61,7 @@ def run_alert_stream(spark: SparkSession, tables_dir: str, out_dir: str, above:
         alerts = replayed.where(F.col("status") > above).select(*ALERT_COLUMNS)
         _write_partition(alerts, alert_path, batch_id)
 
-    stream = table_stream(spark, tables_dir, "risk_results", schema)
+    stream = table_stream(spark, tables_dir, "risk_results", schema, batch_bytes)
     query = (stream.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
              .trigger(availableNow=True).start())

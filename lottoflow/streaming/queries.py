@@ -31,8 +31,9 @@ def daily_sales_stream_totals(spark: SparkSession, tables_dir: str, out_dir: str
                                  ["cityname", "gamename", "saletime"], "daysaleamount")
 
 
-def risk_alert_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def risk_alert_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      batch_bytes: int = T.BATCH_BYTES) -> DataFrame:
     """Alerts for accounts whose consecutive heavy predictions exceed two, corrected by late rows."""
     out_dir = out_dir or output_dir(spark, "risk_alert_stream", tables_dir)
-    A.run_alert_stream(spark, tables_dir, out_dir)
+    A.run_alert_stream(spark, tables_dir, out_dir, batch_bytes=batch_bytes)
     return A.current_alerts(spark, out_dir)

@@ -22,6 +22,9 @@ from lottoflow.sources.tables import path_kind
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: Input of one micro-batch.
+BATCH_BYTES = 8 << 30
+
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep large streaming state off the JVM heap unless the session already chose a provider."""
@@ -32,14 +35,14 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
-                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Read table ``name`` in ``tables_dir`` as a stream of file batches.
+                 batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Read table ``name`` in ``tables_dir`` as a stream of batches of about ``batch_bytes``, one file at least.
 
     A table stored as a folder streams its files; a single-file table is
     picked out of the shared folder by name.
     """
     path = os.path.join(tables_dir, f"{name}.parquet")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if path_kind(spark, path) == "folder":
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

@@ -126,7 +126,7 @@ def test_agreement_hand_case(spark):
 
 def test_one_cluster_distance_is_unsquared(spark):
     pts = spark.createDataFrame([(1, [0.0]), (2, [4.0])], "id long, x array<double>")
-    _, assigned = P.kmeans(pts, 1, "x", 1)
+    _, assigned = P.kmeans(pts, 1, "x")
     assert P.mean_distance(assigned) == pytest.approx(2.0)
 
 

@@ -29,7 +29,7 @@ def test_late_rows_arriving_in_later_batches_correct_the_alerts(spark, odd_dir):
     log = spark.read.parquet(os.path.join(odd_dir, "risk_results.parquet"))
     log.repartitionByRange(4, "write_time").write.parquet(os.path.join(src, "risk_results.parquet"))
     out = tempfile.mkdtemp(prefix="stream-out-")
-    got = Q.risk_alert_stream(spark, src, out_dir=out)
+    got = Q.risk_alert_stream(spark, src, out_dir=out, batch_bytes=1)
     con = duck(odd_dir)
     assert_same(got, con, RQ.RISK_ALERT_ROWS_SQL, sort_cols=1)
     batches = spark.read.parquet(os.path.join(out, "touched")).select("batch_id").distinct().count()
