@@ -181,8 +181,13 @@ def _blocks(spark_docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _tasks(members: DataFrame, percent: int) -> DataFrame:
     """(doc_id, class_id, task): each block, or each pair of its chunks whose sizes can match, is a task."""
-    running = Window.partitionBy("block").orderBy("n_shingles", "class_id")
-    members = members.withColumn("chunk", F.floor(F.sum("n_shingles").over(running) / CHUNK_SHINGLES))
+    # Chunks are cut along the sizes that occur in a block; classes of one size are dealt over its chunks by hash.
+    smaller = Window.partitionBy("block").orderBy("n_shingles").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = members.groupBy("block", "n_shingles").agg(F.sum("n_shingles").alias("weight"))
+    sizes = sizes.withColumn("before", F.coalesce(F.sum("weight").over(smaller), F.lit(0)))
+    share = F.pmod(F.xxhash64("class_id"), F.lit(1 << 30)) / (1 << 30)
+    chunk = F.floor((F.col("before") + share * F.col("weight")) / CHUNK_SHINGLES)
+    members = members.join(sizes, ["block", "n_shingles"]).withColumn("chunk", chunk)
     chunks = members.groupBy("block", "chunk").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
     other = chunks.select("block", F.col("chunk").alias("partner"), F.col("low").alias("other_low"), F.col("high").alias("other_high"))
     can_match = (100 * F.col("high") >= percent * F.col("other_low")) & (100 * F.col("other_high") >= percent * F.col("low"))
