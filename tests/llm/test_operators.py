@@ -97,6 +97,13 @@ def test_mined_rules_find_the_bad_host(spark):
     assert {r["id"] % 4 for r in urls.match_rules(pages, rules, "id").collect()} == {1}
 
 
+def test_mined_rules_need_the_same_pages_at_every_size(spark):
+    for size in (400, 60000):
+        host = F.when(F.col("id") < 20, "host:bad").when(F.col("id") < 39, "host:rare").otherwise("host:good")
+        pages = spark.range(size).select(F.array(host).alias("tokens"), (F.col("id") < 39).alias("bad"))
+        assert [r["rule_tokens"] for r in urls.mine_rules(pages).collect()] == [["host:bad"]]
+
+
 def test_archives_read_back_in_order(spark, tmp_path):
     html = ["<p>a</p>", None, "", "<p>a</p>", "x\r\n\r\ny", "é" * 5000]
     pages = spark.createDataFrame([(k, f"http://h{k % 2}.org/{k}", text, None) for k, text in enumerate(html)],
