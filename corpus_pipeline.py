@@ -29,14 +29,35 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str, m
     return judged.where((F.col("_language.name") != language.UNKNOWN) & (F.col("_language.score") >= min_share)).drop("_language")
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Keep the row with the longest text of each doc_id; rows without an id all stay.
+
+    If no id repeats, this costs a count by id, and the texts are not moved.
+    """
+    known = docs.where("doc_id is not null")
+    if known.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs
+    row = F.struct(F.octet_length("text").alias("size"), F.struct(*docs.columns).alias("row"))
+    chosen = known.groupBy("doc_id").agg(F.max(row).alias("longest")).select("longest.row.*")
+    return store(chosen.union(docs.where("doc_id is null")), "one-row-per-id")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies (five-word shingles, four fifths alike)."""
+    """Keep the document with the smallest id of each group of near copies (five-word shingles, four fifths alike).
+
+    Repeated rows of a doc_id count as one document, and only one of them stays.
+    """
+    docs = one_row_per_id(docs)
     chosen = setjoin.link_documents(docs, words=5, percent=80).where("doc_id = component_id").select("doc_id")
     return docs.join(chosen, "doc_id", "left_semi")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 200 bytes and more that an earlier document has, and drop documents of which nothing is left."""
+    """Cut passages of 200 bytes and more that an earlier document has, and drop documents of which nothing is left.
+
+    Repeated rows of a doc_id count as one document, so they do not cut each other.
+    """
+    docs = one_row_per_id(docs)
     cut = passages.remove_repeats(docs, length=200, keep_first=True, as_text=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     return (cut.withColumn("text", text).where("n_removed = 0 or trim(text) != ''")
@@ -45,8 +66,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenize and pack into sequences of 2048 tokens, alike documents next to each other."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=1)
+    """Tokenize and pack into sequences of 2048 tokens, alike documents next to each other; repeated rows go in once."""
+    return packing.pack_documents(one_row_per_id(docs), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=1)
 
 
 STAGES = [
