@@ -74,26 +74,70 @@ def _rank(keys: np.ndarray) -> np.ndarray:
     return rank
 
 
-def previous_factor(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each start, the previous and the next start with the same ``length`` bytes, as indexes into ``starts``, or -1.
+def nearest_smaller(values: np.ndarray) -> np.ndarray:
+    """For each place, the nearest place before it with a smaller value, or -1; the values are distinct.
 
-    Suffixes are sorted by doubling up to ``length`` bytes, ties by position. A suffix whose
-    longest previous factor reaches ``length`` then follows its previous occurrence in suffix order.
+    A tree of minima is climbed up to the first smaller node on the left, and down again to its last smaller leaf.
+    """
+    tree = [values]
+    while len(tree[-1]) > 1:
+        if len(tree[-1]) % 2:
+            tree[-1] = np.append(tree[-1], np.iinfo(values.dtype).max)
+        tree.append(np.minimum(tree[-1][::2], tree[-1][1::2]))
+    own = node = np.arange(len(values))
+    turns = []
+    for level in tree[:-1]:
+        turn = (node % 2 == 1) & (level[node - 1] < values[own])
+        turns.append((own[turn], node[turn] - 1))
+        own, node = own[~turn], node[~turn] >> 1
+    own = node = np.zeros(0, np.int64)
+    for level, (new, at) in zip(tree[-2::-1], turns[::-1]):
+        node = 2 * node + 1
+        node -= level[node] >= values[own]
+        own, node = np.append(own, new), np.append(node, at)
+    found = np.full(len(values), -1)
+    found[own] = node
+    return found
+
+
+def longest_previous_factor(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each start, the length of the longest string that also begins at an earlier start, and the index of that start or -1.
+
+    Strings count up to ``length`` bytes (8 or more), which every start must have; ``starts`` are in ascending order.
+    Suffixes are sorted by doubling, ties by position. The longest previous factor of a suffix begins at the
+    nearest earlier start before or after it in suffix order.
     """
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight = sum(padded[k:k + len(data)].astype(np.uint64) << np.uint64(56 - 8 * k) for k in range(8))
-    rank, known = _rank(eight), 8
+    rank, known, ranks = _rank(eight), 8, []
     while known < length:
+        ranks.append((known, rank.astype(np.int32)))
         move = min(known, length - known)
         ahead = np.concatenate([rank[move:], np.zeros(move, np.int64)])
         rank, known = _rank(rank * (rank.max() + 1) + ahead), known + move
-    same = rank[starts]
-    order = np.argsort(same * len(same) + np.arange(len(same)))
-    equal = same[order][1:] == same[order][:-1]
-    previous, following = np.full(len(starts), -1), np.full(len(starts), -1)
-    previous[order[1:][equal]] = order[:-1][equal]
-    following[order[:-1][equal]] = order[1:][equal]
-    return previous, following
+    order = np.argsort(rank[starts] * len(starts) + np.arange(len(starts)))
+
+    def shared(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """Length of the common prefix of the suffixes at two lists of places."""
+        common = np.where(rank[one] == rank[two], length, 0)
+        differ = np.flatnonzero(common == 0)
+        one, two = one[differ], two[differ]
+        begin = one
+        for size, ranked in ranks[::-1]:
+            step = size * (ranked[one] == ranked[two])
+            one, two = one + step, two + step
+        rest = eight[one] ^ eight[two]
+        common[differ] = one - begin + sum((rest >> np.uint64(64 - 8 * k) == 0).astype(np.int64) for k in range(1, 8))
+        return common
+
+    lengths, sources = np.zeros(len(starts), np.int64), np.full(len(starts), -1)
+    for suffixes in (order, order[::-1]):
+        near = nearest_smaller(suffixes)
+        own, source = suffixes[near >= 0], suffixes[near[near >= 0]]
+        common = shared(starts[own], starts[source])
+        longer = common > lengths[own]
+        lengths[own[longer]], sources[own[longer]] = common[longer], source[longer]
+    return lengths, sources
 
 
 def _spans(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,9 +206,11 @@ def repeats_in_group(values: list[bytes], length: int, keep_first: bool) -> tupl
         found = twice[np.minimum(np.searchsorted(twice, hashes), len(twice) - 1)] == hashes
         chosen = where[np.unique(np.searchsorted(begins, starts[found], "right") - 1)]
         data, begins, starts = joined(chosen)
-        previous, following = previous_factor(data, starts, length)
+        lengths, sources = longest_previous_factor(data, starts, length)
         flags = np.zeros(len(data) + 1, bool)
-        flags[starts[previous >= 0 if keep_first else (previous >= 0) | (following >= 0)]] = True
+        flags[starts[lengths == length]] = True
+        if not keep_first:
+            flags[starts[sources[lengths == length]]] = True
         first, last = _spans(flags)
         owner = np.searchsorted(begins, first, "right") - 1
         owners.append(chosen[owner]), firsts.append(first - begins[owner]), lasts.append(last - begins[owner])

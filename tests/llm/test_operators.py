@@ -176,6 +176,18 @@ def test_removed_bytes_match_a_plain_search(docs, texts, nothing, keep_first, ma
     assert passages.remove_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("length", [8, 13, 21, 50])
+def test_longest_previous_factors_match_all_pairs(length):
+    chosen = random.Random(length)
+    for text in (bytes(chosen.choices(b"ab\0", k=300)), b"a" * 120, b"abcabcab" * 20, bytes(chosen.choices(b"ab", k=60)) * 4):
+        starts = np.array([k for k in range(len(text) - length + 1) if chosen.random() < 0.8])
+        lengths, sources = passages.longest_previous_factor(np.frombuffer(text, np.uint8), starts, length)
+        for k, start in enumerate(starts):
+            shared = [len(os.path.commonprefix([text[start:start + length], text[j:j + length]])) for j in starts[:k]]
+            assert lengths[k] == max(shared, default=0)
+            assert shared[sources[k]] == lengths[k] if lengths[k] else sources[k] == -1
+
+
 def test_language_of_held_out_and_odd_texts(spark):
     words = {"en": "the of and with that this from".split(), "de": "der die und nicht mit ein auf".split()}
     make = lambda lang, seed: " ".join(random.Random(seed).choices(words[lang], k=30))
