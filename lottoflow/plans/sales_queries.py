@@ -229,13 +229,13 @@ def adf_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TS.adf_statistics(_points(spark, tables_dir))
 
 
-def arima_order_selection(spark: SparkSession, tables_dir: str, max_order: int = 1) -> DataFrame:
+def arima_order_selection(spark: SparkSession, tables_dir: str, max_order: int = TS.MAX_ORDER) -> DataFrame:
     """ARIMA(p,1,q) order with the lowest BIC for every series, p and q up to ``max_order``."""
     return TS.arima_fits(_points(spark, tables_dir), max_order).select(
         S.CITY, S.GAME, "n_points", "p", "d", "q", "bic", "status")
 
 
-def general_arima_forecast(spark: SparkSession, tables_dir: str, max_order: int = 1) -> DataFrame:
+def general_arima_forecast(spark: SparkSession, tables_dir: str, max_order: int = TS.MAX_ORDER) -> DataFrame:
     """One-step ARIMA forecast with standard error and 95% interval at each series' selected order."""
     return TS.arima_fits(_points(spark, tables_dir), max_order).select(
         S.CITY, S.GAME, "p", "d", "q", "forecast", "std_error", "lower_95", "upper_95", "status")
