@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lottoflow.llm import bytepair, fingerprints, language, packing, passages, quality, setjoin, token_files, urls, warc
+from lottoflow.llm import bytepair, fingerprints, language, packing, passages, phrases, quality, setjoin, sharding, token_files, urls, warc
 from lottoflow.llm.storage import new_folder, store, text_or_empty
 from lottoflow.sources.tables import table_path
 
@@ -137,3 +138,23 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
     cut = passages.remove_repeats(docs, length=200, keep_first=False)
     return cut.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "n_removed", "n_spans",
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
+    """Write all documents into shards of nearly equal bytes and read these back; returns each document's shard and row there.
+
+    A document's size is that of its text plus one byte, so that empty ones count too.
+    """
+    size = F.octet_length(text_or_empty()) + F.lit(1).cast("long")
+    path = new_folder(spark, "shards")
+    docs = _read(spark, tables_dir, "documents")
+    sharding.write_shards(docs, path, new_folder(spark, "shard-map"), ["doc_id"], size, shards)
+    written = spark.read.schema(T.StructType([*docs.schema, T.StructField("shard_row", T.LongType()), T.StructField("shard", T.IntegerType())])).parquet(path)
+    return written.select("doc_id", size.alias("size"), F.crc32(text_or_empty()).alias("text_crc32"), F.lit("bytes").alias("law"), "shard",
+                          F.col("shard_row").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+                          sharding.virtual_slot("doc_id").alias("virtual_slot"))
+
+
+def top_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of two to five words in each language, from all occurrences in all documents."""
+    return phrases.collocations(phrases.count_phrases(_read(spark, tables_dir, "documents")))
