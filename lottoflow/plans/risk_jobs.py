@@ -29,6 +29,7 @@ from lottoflow.functions.scalars import HEAVY, level_name, record_id
 from lottoflow.operators import metrics as M
 from lottoflow.operators import registry as R
 from lottoflow.operators import risk as K
+from lottoflow.operators import streaks
 from lottoflow.sources import sinks
 from lottoflow.sources.tables import path_kind
 
@@ -167,30 +168,32 @@ def as_of_text(as_of: dt.datetime) -> str:
     return as_of.strftime("%Y-%m-%d %H:%M:%S")
 
 
-def score_players(labelled: DataFrame, model: PipelineModel, model_uuid: str, log: DataFrame,
+def score_players(labelled: DataFrame, model: PipelineModel, model_uuid: str, prior: DataFrame,
                   as_of: dt.datetime) -> DataFrame:
-    """Predict every labelled player and extend each account's heavy streak from the log before ``as_of``."""
-    stamp = as_of_text(as_of)
+    """Predict every labelled player and extend the account's heavy streak in ``prior`` (account, status)."""
     predicted = model.transform(labelled).select(
         "account", "provinceid", "provincename", level_name(F.col("prediction").cast("int")).alias("prediction"))
-    before = log.where(F.col("preds_time") < F.lit(stamp))
-    prior = K.latest_status(K.streak_replay(before)).select("account", F.col("status").alias("_prior"))
     status = F.when(F.col("prediction") == F.lit(HEAVY), F.coalesce("_prior", F.lit(0)) + 1).otherwise(F.lit(0))
-    return predicted.join(prior, "account", "left").select(
+    return predicted.join(prior.select("account", F.col("status").alias("_prior")), "account", "left").select(
         record_id().alias("result_uuid"), F.lit(model_uuid).alias("model_uuid"),
         F.lit(R.RANDOM_FOREST).alias("algorithm"), "account", "provinceid", "provincename", "prediction",
-        F.lit(stamp).alias("preds_time"), status.cast("int").alias("status"))
+        F.lit(as_of_text(as_of)).alias("preds_time"), status.cast("int").alias("status"))
 
 
 def run_scoring(spark: SparkSession, labelled: DataFrame, registry: DataFrame, base_log: DataFrame,
-                log_path: str, as_of: dt.datetime) -> DataFrame:
-    """Score with the newest model and write the run as its own log partition; return the stored rows."""
+                log_path: str, as_of: dt.datetime, state_dir: str) -> DataFrame:
+    """Score with the newest model and write the run as its own log partition; return the stored rows.
+
+    Streaks go on from the stored state of ``base_log`` at ``state_dir``. Runs of this job, which a rerun
+    may replace, are not part of that state and are read from ``log_path``.
+    """
     found = load_latest_model(spark, registry)
     if found is None:
         raise RuntimeError("no loadable classifier in the registry; train one first")
     model_uuid, model = found
-    rows = score_players(labelled, model, model_uuid, combined_log(spark, base_log, log_path), as_of)
-    rows = rows.withColumn("write_time", F.current_timestamp())
+    streaks.load_log(spark, base_log, state_dir)
+    prior = streaks.status_before(spark, base_log, state_dir, as_of, _read_or_empty(spark, log_path, LOG_SCHEMA))
+    rows = score_players(labelled, model, model_uuid, prior, as_of).withColumn("write_time", F.current_timestamp())
     sinks.replace_partitions(rows.select(*LOG_COLUMNS), log_path, ["preds_time"])
     stored = spark.read.schema(LOG_SCHEMA).parquet(log_path).where(F.col("preds_time") == as_of_text(as_of))
     return stored.select(*[c for c in LOG_COLUMNS if c != "write_time"])
@@ -261,7 +264,7 @@ def daily_cycle(spark: SparkSession, info: DataFrame, index: DataFrame, base_reg
         _mark(spark, os.path.join(run, "train"), "train")
     registry = combined_registry(spark, base_registry, registry_path)
     if not _done(spark, os.path.join(run, "score")):
-        run_scoring(spark, labelled, registry, base_log, log_path, as_of)
+        run_scoring(spark, labelled, registry, base_log, log_path, as_of, os.path.join(out_root, "streak_state"))
         _mark(spark, os.path.join(run, "score"), "score")
     log = combined_log(spark, base_log, log_path)
     report = run_report(spark, log, as_of.date(), report_path)

@@ -12,10 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lottoflow.functions.scalars import level_of_name
+from lottoflow.functions.scalars import level_of_name, parse_utc_seconds
 from lottoflow.operators import metrics as M
 from lottoflow.operators import registry as R
 from lottoflow.operators import risk as K
+from lottoflow.operators import streaks
 from lottoflow.plans import risk_jobs as J
 from lottoflow.session import output_dir
 from lottoflow.sources.tables import read_table
@@ -190,18 +191,43 @@ WHERE substr(pt, 1, 10) = (SELECT MAX(substr(preds_time, 1, 10)) FROM risk_resul
 
 
 def streak_incremental_update(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None,
-                              prior_state: DataFrame | None = None) -> DataFrame:
-    """Streaks for one day from the prior per-account state, reading only that day's rows.
+                              state_dir: str | None = None) -> DataFrame:
+    """Streaks for one day from the stored state, reading that day's rows and those written since.
 
-    Without a stored state the prior state is derived once from the rows before the day.
+    The state is first brought up to date, which reads only what was appended since the last run.
     """
+    state_dir = state_dir or output_dir(spark, "streak_state", tables_dir)
     log = _log(spark, tables_dir)
     day = day or K.latest_day(log)
-    prior = prior_state if prior_state is not None else K.prior_state(log, day)
-    out = K.streaks_for_day(log, day, prior)
+    streaks.load_log(spark, log, state_dir)
+    out = K.streaks_for_day(log, day, streaks.status_before(spark, log, state_dir, day))
     return out.select("result_uuid", "account", "provincename", "preds_time", "prediction", "status")
 
 
+STREAK_STATE_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT ON (result_uuid) account, prediction, preds_time, preds_time || result_uuid AS key,
+    CAST(timezone('UTC', write_time) AS DATE) AS day
+  FROM risk_results WHERE try_strptime(preds_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL ORDER BY result_uuid, write_time),
+known AS (SELECT b.account, b.day, r.key, r.prediction, r.preds_time, r.day AS written
+  FROM (SELECT DISTINCT account, day FROM d) b JOIN d r ON r.account = b.account AND r.day <= b.day),
+ends AS (SELECT account, day, max(key) AS last, arg_max(prediction, key) AS prediction, arg_max(preds_time, key) AS pt,
+    max(key) FILTER (WHERE prediction <> '重度沉迷') AS calm, max(key) FILTER (WHERE written < day) AS earlier
+  FROM known GROUP BY 1, 2)
+SELECT e.account, e.day AS state_date, any_value(strptime(e.pt, '%Y-%m-%d %H:%M:%S')) AS preds_time, any_value(e.prediction) AS prediction,
+  CAST(COUNT(*) FILTER (WHERE e.calm IS NULL OR k.key > e.calm) AS INTEGER) AS status,
+  COUNT(*) FILTER (WHERE k.written = e.day AND k.key < e.earlier) AS late_rows
+FROM ends e JOIN known k USING (account, day) GROUP BY 1, 2"""
+
+
+def streak_state_history(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Each account's last prediction and heavy streak as known after every day's appends, late rows included."""
+    state_dir = state_dir or output_dir(spark, "streak_state", tables_dir)
+    streaks.load_log(spark, _log(spark, tables_dir), state_dir)
+    return streaks.history(spark, state_dir).select(
+        "account", "state_date", parse_utc_seconds(F.substring("last", 1, 19)).alias("preds_time"), "prediction",
+        F.size("heavy").alias("status"), "late_rows")
+
+
 _LEVELS = """
 , latest AS (SELECT MAX(substr(preds_time, 1, 10)) AS day FROM risk_results)
 , prov AS (SELECT provincename, MIN(provinceid) AS provinceid FROM risk_results WHERE provincename IS NOT NULL GROUP BY 1)
@@ -438,7 +464,7 @@ def risk_scoring_run(spark: SparkSession, tables_dir: str, as_of: dt.datetime |
     registry = J.combined_registry(spark, read_table(spark, tables_dir, "model_registry"),
                                    os.path.join(out_root, "model_registry"))
     return J.run_scoring(spark, _labelled(spark, tables_dir), registry, _log(spark, tables_dir),
-                         os.path.join(out_root, "risk_results"), as_of)
+                         os.path.join(out_root, "risk_results"), as_of, output_dir(spark, "streak_state", tables_dir))
 
 
 def risk_daily_cycle(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None, retrain: bool = False,

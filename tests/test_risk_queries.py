@@ -1,5 +1,6 @@
 import pytest
 
+from lottoflow.plans import risk_followups as U
 from lottoflow.plans import risk_queries as Q
 from tests.compare import assert_same, duck
 
@@ -14,6 +15,10 @@ CASES = [
     (Q.streak_replay, Q.STREAK_REPLAY_SQL, 1),
     (Q.latest_status_per_account, Q.LATEST_STATUS_PER_ACCOUNT_SQL, 1),
     (Q.streak_incremental_update, Q.STREAK_INCREMENTAL_UPDATE_SQL, 1),
+    (Q.streak_state_history, Q.STREAK_STATE_HISTORY_SQL, 2),
+    (U.risk_outreach_list, U.RISK_OUTREACH_LIST_SQL, 1),
+    (U.player_join_audit, U.PLAYER_JOIN_AUDIT_SQL, 1),
+    (U.risk_model_changeover, U.RISK_MODEL_CHANGEOVER_SQL, 1),
     (Q.province_level_counts, Q.PROVINCE_LEVEL_COUNTS_SQL, 2),
     (Q.province_alert_counts, Q.PROVINCE_ALERT_COUNTS_SQL, 1),
     (Q.province_daily_trend, Q.PROVINCE_DAILY_TREND_SQL, 2),
