@@ -25,7 +25,7 @@ def daily_backtest(day_sales: DataFrame, start: dt.date | None = None, end: dt.d
     built by exploding a date sequence onto each pair, without a join.
     """
     if end is None:
-        end = day_sales.agg(F.max(DAY)).first()[0]
+        end = day_sales.agg(F.max(DAY)).first()[0] or dt.date(1970, 1, 31)  # any date serves an empty table
     if start is None:
         start = end - dt.timedelta(days=29)
     lo = start - dt.timedelta(days=window)

@@ -92,14 +92,19 @@ def _block(field: str, kind: str, layout: Layout) -> Column:
     return one_hot(c, layout.vocab[field])
 
 
-def encode(profiles: DataFrame, layout: Layout) -> DataFrame:
-    """(id, features): one vector per id; repeated rows of an id are copies and count once."""
+def encode(profiles: DataFrame, layout: Layout, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+    """(id, features): one vector per id, or per value of ``keys``; repeated rows are copies and count once.
+
+    A category that the layout does not know gives a block of zeros.
+    """
     slots = F.concat(*[_block(field, kind, layout) for field, kind in FIELD_ORDER])
-    return profiles.dropDuplicates(["id"]).select("id", slots.alias("features"))
+    return profiles.dropDuplicates(list(keys)).select(*keys, slots.alias("features"))
 
 
 def _summary(df: DataFrame, col: str, metrics: tuple[str, ...]):
-    """Per-slot statistics of an array column in one vectorised aggregate (Spark ML ``Summarizer``)."""
+    """Per-slot statistics of an array column in one vectorised aggregate (Spark ML ``Summarizer``); no slots without rows."""
+    if df.isEmpty():
+        return [[] for _ in metrics]
     vec = array_to_vector(F.col(col))
     row = df.select(vec.alias("_v")).agg(Summarizer.metrics(*metrics).summary(F.col("_v")).alias("_s")).first()
     return [list(map(float, row["_s"][m].toArray())) for m in metrics]
@@ -122,7 +127,7 @@ def scale(encoded: DataFrame, ranges: list[tuple[float, float]], col: str = "fea
     x = F.col(col)
     parts = [F.lit(0.0) if hi is None or lo is None or hi == lo else (x[i] - F.lit(lo)) / F.lit(hi - lo)
              for i, (lo, hi) in enumerate(ranges)]
-    return encoded.select("id", F.array(*parts).alias(out))
+    return encoded.withColumn(out, F.array(*parts).cast("array<double>")).drop(col)
 
 
 def restore(values: list[float], ranges: list[tuple[float, float]]) -> list[float]:
@@ -210,15 +215,31 @@ def assign(points: DataFrame, centres: list[list[float]], col: str) -> DataFrame
     return points.mapInPandas(run, schema)
 
 
-def _seeds(points: DataFrame, k: int, col: str, seed: int) -> list[list[float]]:
-    """Starting centres from Spark's own k-means: k-means|| seeding and a few steps, both over all points."""
+def _weighted_centres(x: np.ndarray, weight: np.ndarray, k: int, chosen: np.random.Generator) -> tuple[float, np.ndarray]:
+    """k-means++ and Lloyd steps over a few weighted points: (weighted squared distance, centres)."""
+    centres = x[chosen.choice(len(x), 1, p=weight / weight.sum())]
+    while len(centres) < k:
+        far = weight * _nearest_np(x, centres)[1] ** 2
+        centres = np.vstack([centres, x[chosen.choice(len(x), p=far / far.sum()) if far.sum() > 0 else 0]])
+    for _ in range(20):
+        near, _ = _nearest_np(x, centres)
+        total = np.bincount(near, weight, minlength=k)
+        centres = np.array([np.average(x[near == j], axis=0, weights=weight[near == j]) if total[j] else centres[j] for j in range(k)])
+    return float(weight @ _nearest_np(x, centres)[1] ** 2), centres
+
+
+def _seeds(points: DataFrame, ks: list[int], col: str, seed: int) -> dict[int, list[list[float]]]:
+    """Starting centres for every k from one set of candidates.
+
+    Spark's k-means|| picks several times as many candidates as the largest k needs and weighs each by the
+    points nearest to it, so all points count. Each k then clusters the candidates.
+    """
     vectors = points.select(array_to_vector(F.col(col)).alias("features"))
-    if k == 1:
-        found = [vectors.agg(Summarizer.mean(F.col("features"))).first()[0]]
-    else:
-        found = KMeans(k=k, initMode="k-means||", maxIter=20, seed=seed).fit(vectors).clusterCenters()
-    centres = [[float(v) for v in centre] for centre in found]
-    return centres + centres[:1] * (k - len(centres))
+    model = KMeans(k=max(20, 5 * ks[-1]), initMode="k-means||", maxIter=1, seed=seed).fit(vectors)
+    candidates = np.array(model.clusterCenters())
+    weights = np.array(model.summary.clusterSizes, float)[:len(candidates)]
+    chosen = np.random.default_rng(seed)
+    return {k: min((_weighted_centres(candidates, weights, k, chosen) for _ in range(8)), key=lambda found: found[0])[1].tolist() for k in ks}
 
 
 def _lloyd_pass(points: DataFrame, centres: dict[int, list[list[float]]], col: str):
@@ -251,7 +272,7 @@ def _lloyd_pass(points: DataFrame, centres: dict[int, list[list[float]]], col: s
     for r in rows:
         new, sizes, _ = out[r["k"]]
         sizes[r["cluster"]] = int(r["n"])
-        new[r["cluster"]] = list(np.asarray(r["s"].toArray()) / r["n"])
+        new[r["cluster"]] = (np.asarray(r["s"].toArray()) / r["n"]).tolist()
     dsum = {}
     for r in rows:
         dsum[r["k"]] = dsum.get(r["k"], 0.0) + float(r["d"])
@@ -273,7 +294,7 @@ def kmeans_sweep(points: DataFrame, ks, col: str, seed: int = 1) -> dict[int, tu
         raise ValueError("k must be at least 1")
     if points.isEmpty():
         raise ValueError("k-means needs at least one point")
-    active = {k: _seeds(points, k, col, seed) for k in ks}
+    active = _seeds(points, ks, col, seed)
     done: dict[int, tuple[list[list[float]], float]] = {}
     while active:
         for k, (new, sizes, dsum) in _lloyd_pass(points, active, col).items():
@@ -290,7 +311,9 @@ def kmeans_sweep(points: DataFrame, ks, col: str, seed: int = 1) -> dict[int, tu
 
 
 def kmeans(points: DataFrame, k: int, col: str, seed: int = 1) -> tuple[list[list[float]], DataFrame]:
-    """Lloyd k-means to a fixed point: (centres, points with ``cluster`` and ``distance``)."""
+    """Lloyd k-means to a fixed point: (centres, points with ``cluster`` and ``distance``); no centres without points."""
+    if points.isEmpty():
+        return [], points.withColumns({"cluster": F.lit(None).cast("int"), "distance": F.lit(None).cast("double")})
     centres, _ = kmeans_sweep(points, [k], col, seed)[k]
     return centres, assign(points, centres, col)
 

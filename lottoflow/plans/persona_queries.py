@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lottoflow.operators import personas as P
+from lottoflow.operators import segments as G
 from lottoflow.session import output_dir
 from lottoflow.sources import sinks
 from lottoflow.sources.tables import read_table
@@ -222,3 +223,36 @@ def persona_build(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, n: i
     sinks.write_delimited(profiles, os.path.join(out_dir, "centres"), sep="|")
     space.release()
     return profiles
+
+
+def persona_assignment_run(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, fit_period: str | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """Fit segments on one period (the first by default), save them, and place the customers of every period in them."""
+    out_dir = out_dir or output_dir(spark, "persona_segments", tables_dir)
+    customers = G.newest_captures(read_table(spark, tables_dir, "persona_snapshots"))
+    fit_period = fit_period or customers.agg(F.min("period")).first()[0]
+    G.Segments.fit(customers.where(F.col("period") == F.lit(fit_period)), k, SEED).save(spark, out_dir)
+    return G.Segments.load(spark, out_dir).place(customers, ("period", "id"))
+
+
+def persona_segment_drift(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, out_dir: str | None = None) -> DataFrame:
+    """Cluster each period on its own and show how its segments map onto those of the next, by distance and shared members.
+
+    All periods share one encoding and scale. The cluster of every customer and each period's readable centres are stored.
+    """
+    out_dir = out_dir or output_dir(spark, "persona_drift", tables_dir)
+    customers = G.newest_captures(read_table(spark, tables_dir, "persona_snapshots"))
+    layout = P.Layout.from_vocabularies(P.vocabularies(customers))
+    encoded = P.encode(customers, layout, ("period", "id"))
+    ranges = P.slot_ranges(encoded, layout.width)
+    sinks.replace_table(P.scale(encoded, ranges), os.path.join(out_dir, "scaled"), ["period"])
+    scaled = spark.read.schema("id long, scaled array<double>, period string").parquet(os.path.join(out_dir, "scaled"))
+    centres = {}
+    for period in sorted(r["period"] for r in scaled.select("period").distinct().collect()):
+        centres[period], placed = P.kmeans(scaled.where(F.col("period") == period), k, "scaled", SEED)
+        sinks.replace_partitions(placed.select("id", "cluster", "period"), os.path.join(out_dir, "members"), ["period"])
+        described = P.centre_profiles(spark, placed, k, layout, ranges).withColumn("period", F.lit(period))
+        sinks.replace_partitions(described, os.path.join(out_dir, "centres"), ["period"])
+    members = scaled.select("period", "id").limit(0).withColumn("cluster", F.lit(0)) if not centres else \
+        spark.read.schema("id long, cluster int, period string").parquet(os.path.join(out_dir, "members"))
+    return G.segment_drift(members.where(F.col("period").isin(*centres)), centres)

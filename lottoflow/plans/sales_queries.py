@@ -241,6 +241,14 @@ def general_arima_forecast(spark: SparkSession, tables_dir: str, max_order: int
         S.CITY, S.GAME, "p", "d", "q", "forecast", "std_error", "lower_95", "upper_95", "status")
 
 
+def next_draw_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast the next draw of every city and game by the method with the smallest past error, and store the forecasts."""
+    out_dir = out_dir or output_dir(spark, "next_draw_forecast", tables_dir)
+    forecasts = TS.best_next_forecast(_points(spark, tables_dir))
+    sinks.replace_table(forecasts, out_dir)
+    return spark.read.schema(forecasts.schema).parquet(out_dir)
+
+
 SALES_VOCABULARY_SQL = """
 SELECT DISTINCT 'province' AS dimension, provincename AS value FROM draw_sales WHERE provincename IS NOT NULL
 UNION SELECT DISTINCT 'city', cityname FROM draw_sales WHERE cityname IS NOT NULL

@@ -1,8 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lottoflow.operators import personas as P
+from lottoflow.operators import segments as G
 from lottoflow.plans import persona_queries as Q
+from lottoflow.sources.tables import read_delimited
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -82,3 +85,77 @@ def test_centre_profiles_describe_each_cluster(spark, small_dir):
         .select("id").distinct().count()
     assert {r["gender"] for r in prof} <= {"男", "女"}
     assert {r["login_daypart"] for r in prof} <= {"00-08", "08-16", "16-24"}
+
+
+def test_clusters_of_no_customers(spark, small_dir, tmp_path):
+    Q._profiles(spark, small_dir).limit(0).write.parquet(f"{tmp_path}/persona_profiles.parquet")
+    for query in (Q.persona_feature_ranges, Q.persona_clusters):
+        assert query(spark, str(tmp_path)).isEmpty()
+
+
+def test_few_distinct_points_leave_clusters_empty_but_end(spark):
+    points = spark.createDataFrame([(k, [float(k % 2), 1.0]) for k in range(9)], "id int, x array<double>")
+    centres, assigned = P.kmeans(points, 4, "x")
+    assert len(centres) == 4 and assigned.agg({"distance": "max"}).first()[0] == 0
+
+
+@pytest.fixture(scope="module")
+def captured(odd_dir, spark):
+    return {(r["period"], r["id"]): r for r in sorted(spark.read.parquet(f"{odd_dir}/persona_snapshots.parquet").collect(), key=lambda r: r["snapshot_id"])}
+
+
+def test_customers_of_all_periods_are_placed_in_saved_segments(spark, odd_dir, captured, tmp_path):
+    found = {(r["period"], r["id"]): r for r in Q.persona_assignment_run(spark, odd_dir, 3, out_dir=str(tmp_path)).collect()}
+    assert found.keys() == captured.keys()
+    first = min(period for period, _ in captured)
+    saved = G.Segments.load(spark, str(tmp_path))
+    customers = G.newest_captures(spark.read.parquet(f"{odd_dir}/persona_snapshots.parquet"))
+    scaled = {(r["period"], r["id"]): np.array(r["scaled"]) for r in saved.scaled(customers, ("period", "id")).collect()}
+    fitted = np.array([scaled[key] for key in scaled if key[0] == first])
+    assert fitted.min() == 0 and fitted.max() == 1
+    labels = np.array([found[key]["cluster"] for key in scaled if key[0] == first])
+    _check_kmeans_law(fitted, labels, 3)
+    centres = np.array([fitted[labels == j].mean(axis=0) for j in range(3)])
+    for key, row in found.items():
+        distances = np.sqrt(((centres - scaled[key]) ** 2).sum(axis=1))
+        assert row["distance"] == pytest.approx(distances.min(), abs=1e-7) == pytest.approx(distances[row["cluster"]], abs=1e-7)
+
+
+def test_an_unseen_category_counts_as_none(spark, small_dir):
+    customers = Q._profiles(spark, small_dir)
+    segments = G.Segments.fit(customers, 2)
+    strange = customers.limit(1).withColumn("job", F.lit("a made-up job"))
+    start, width = next((start, width) for field, _, start, width in segments.layout.blocks() if field == "job")
+    assert P.encode(strange, segments.layout).first()["features"][start:start + width] == [0.0] * width
+
+
+def test_drift_counts_every_customer_of_two_periods(spark, odd_dir, captured, tmp_path):
+    rows = Q.persona_segment_drift(spark, odd_dir, 3, str(tmp_path)).collect()
+    periods = sorted({period for period, _ in captured})
+    assert len(rows) == 9 * (len(periods) - 1)
+    for period, following in zip(periods, periods[1:]):
+        pair = [r for r in rows if (r["period"], r["next_period"]) == (period, following)]
+        ids, later = ({i for p, i in captured if p == name} for name in (period, following))
+        assert sum(r["shared_members"] for r in pair) == len(ids & later)
+        assert sum(r["members"] for r in pair) == 3 * len(ids) and sum(r["next_members"] for r in pair) == 3 * len(later)
+        for cluster in range(3):
+            own = [r for r in pair if r["cluster"] == cluster]
+            assert [r["next_cluster"] for r in own if r["nearest"]] == [min(own, key=lambda r: r["centre_distance"])["next_cluster"]]
+    assert spark.read.parquet(f"{tmp_path}/members").count() == len(captured)
+    assert spark.read.parquet(f"{tmp_path}/centres").count() == 3 * len(periods)
+
+
+def test_k_reports_cover_every_k(spark, small_dir, tmp_path):
+    rows = Q.persona_k_exploration(spark, small_dir, str(tmp_path)).orderBy("k").collect()
+    assert [r["k"] for r in rows] == list(range(1, 10))
+    distances = [r["mean_distance"] for r in rows]
+    assert distances[-1] < distances[0] and all(later < 1.02 * before for before, later in zip(distances, distances[1:]))
+    assert [r["k"] for r in rows if r["silhouette"] is not None] == [2, 3, 4, 5] and all(-1 <= r["silhouette"] <= 1 for r in rows[1:5])
+
+
+def test_whole_build_stores_members_and_readable_centres(spark, small_dir, tmp_path):
+    profiles = Q.persona_build(spark, small_dir, 3, out_dir=str(tmp_path))
+    members = spark.read.parquet(f"{tmp_path}/members")
+    assert profiles.agg({"size": "sum"}).first()[0] == members.count() == members.select("id").distinct().count()
+    stored = read_delimited(spark, f"{tmp_path}/centres", profiles.schema).collect()
+    assert {(r["cluster"], r["size"], r["job"]) for r in stored} == {(r["cluster"], r["size"], r["job"]) for r in profiles.collect()}
