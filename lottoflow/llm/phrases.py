@@ -26,6 +26,8 @@ from lottoflow.llm.storage import store
 
 UNKNOWN = "und"
 BREAK = ord("\n")
+#: Words need about thirty times the memory of their text while a block is in work.
+BLOCK_BYTES = 1 << 20
 #: Byte by byte: A-Z to lower case, marks that end a piece to line breaks.
 NORMAL = np.arange(256, dtype=np.uint8)
 NORMAL[ord("A"):ord("Z") + 1] += 32
@@ -45,7 +47,7 @@ class WordBlock:
         letters = np.ascontiguousarray(data[~B.SPACE[data]])
         ends = np.concatenate([[0], np.cumsum(end - start)]).astype(np.int64)
         words = pa.Array.from_buffers(pa.large_binary(), self.count, [None, pa.py_buffer(ends), pa.py_buffer(letters)]).dictionary_encode()
-        self.codes, self.words = words.indices.to_numpy(), words.dictionary.to_pylist()
+        self.codes, self.words = words.indices.to_numpy(), words.dictionary.to_numpy(zero_copy_only=False).tolist()
         joined = np.frombuffer(b"".join(self.words), np.uint8)
         borders = np.concatenate([[0], np.cumsum([len(word) for word in self.words])]).astype(np.int64)
         hashes = B.span_hash(B.running_hash(joined), borders[:-1], borders[1:])
@@ -96,7 +98,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], hash_bits: int) -> Iterator[tuple
         langs = pc.fill_null(batch["lang"], UNKNOWN).dictionary_encode()
         names, codes = langs.dictionary.to_pylist(), langs.indices.to_numpy()
         hashes = np.array([int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little") for name in names], np.uint64)
-        for row, data, offsets in B.text_blocks(batch["text"], 2 * B.BLOCK_BYTES):
+        for row, data, offsets in B.text_blocks(batch["text"], BLOCK_BYTES):
             yield names, WordBlock(data, offsets, codes[row:row + len(offsets) - 1], hashes, hash_bits)
 
 

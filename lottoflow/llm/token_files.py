@@ -9,7 +9,6 @@ decodes with these lengths alone, so readers can split the work at will.
 from __future__ import annotations
 
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,11 +29,12 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     Ids take 16 bits if the vocabulary fits, else 32; :func:`read_ids` reads both. A null text counts as empty and gives the end id alone. Repeated rows are kept.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end = encoder(tokenizer_path), array(encoder(tokenizer_path).typecode, [end_id]).tobytes()
+        known = encoder(tokenizer_path)
+        end = np.array([end_id], known.dtype).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                ids = [found + end for found in known.encode([text or "" for text in part.column("text").to_pylist()])]
+                ids = [found + end for found in known.encode(part.column("text"))]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(x) // len(end) for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                     names=["doc_id", "n_tokens", "ids"])

@@ -4,17 +4,28 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+
+from lottoflow.llm.bytetext import text_blocks
+
 #: Python calls more characters white space than tokenizers do, never fewer, so a cut here is always a token border.
 _SPACE_RUN = re.compile(r"\s\s|\0")
 _BEFORE_WORD = re.compile(r"(?= \S)")
-#: A word of Latin letters, perhaps with a space before and ASCII punctuation behind it. Both kinds of pre-tokenizer
-#: part the word from the punctuation, and neither changes these letters but for their case.
-_PLAIN = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
-#: How byte-level vocabularies spell the bytes that are no printable Latin-1 character.
-_BYTE_LETTERS = {byte: 256 + rank for rank, byte in enumerate([*range(33), *range(127, 161), 173])}
+#: A word of Latin letters, perhaps with a space before and ASCII punctuation behind it.
+_PLAIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+[!-/:-@\[-`{-~]*")
+#: Tokenizers part a digit from such words on both sides, so it can stand between words that are encoded in one text.
+_BETWEEN = "1"
+#: First bytes of characters that are no white space, and last bytes that stand alone (ASCII). Three-byte characters
+#: below U+4000 and two-byte ones below U+00C0 hold some white space and count as such.
+_OPENS, _CLOSES = np.zeros(256, bool), np.zeros(256, bool)
+_OPENS[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
+_CLOSES[0x21:0x7F] = True
+_LETTERS, _STOPS = np.zeros(256, bool), np.zeros(256, bool)
+_LETTERS[[*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"]] = True
+_STOPS[[*b".,;:!?"]] = True
 
 
 def split_before_words(text: str) -> list[str]:
@@ -29,66 +40,96 @@ def split_before_words(text: str) -> list[str]:
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
 
+def piece_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Borders of pieces of UTF-8 texts that can be encoded on their own.
+
+    These are row ends, the cuts of :func:`split_before_words`, and those between a Latin letter and a stop.
+    """
+    before, two_before = np.concatenate([[0], data[:-1]]), np.concatenate([[0, 0], data[:-2]])[:len(data)]
+    latin = (two_before == 0xC3) & (before >= 0x80)
+    opens = np.append(_OPENS[data[1:]], False)
+    line = (data == 0x0A) & opens & (_CLOSES[before] | latin)
+    stop = _STOPS[data] & (_LETTERS[before] | latin & (before != 0x97) & (before != 0xB7))  # not after a multiplication or division sign
+    border = np.zeros(len(data) + 1, bool)
+    border[:-1] = ((data == 0x20) & opens) | line | stop
+    border[1:] |= line
+    border[offsets] = True
+    return np.flatnonzero(border)
+
+
 class Encoder:
-    """Encodes texts and remembers words it has seen.
+    """Encodes texts at the price of their distinct pieces, which are mostly words.
 
-    Most distinct pieces are plain words, so these go to the tokenizer's model
-    without its normalizer and patterns. At most ``max_words`` words and
-    ``max_pieces`` pieces are remembered; beyond that the memory starts afresh.
+    Pieces are remembered in two generations of at most ``max_pieces`` each. When the younger is full, the
+    older one goes, so pieces in use stay known however long the input is.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000, max_pieces: int = 600_000):
+    def __init__(self, path: str, max_pieces: int = 400_000):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.model = Tokenizer(self.tokenizer.model)
-        self.typecode = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
-        self.max_words, self.max_pieces = max_words, max_pieces
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-        whole = self._ids(self.tokenizer, [" Probe"])
-        #: How the model spells a plain word: with its space in the byte alphabet, or in lower case without it.
-        self.with_space = whole == self._ids(self.model, ["\u0120Probe"])
-        self.plain = _PLAIN if self.with_space or whole == self._ids(self.model, ["probe"]) else re.compile(r"(?!)")
-
-    def _ids(self, tokenizer, texts: list[str]) -> list[bytes]:
-        kind = self.typecode
-        return [array(kind, found.ids).tobytes() for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, pieces: list[str]) -> None:
-        if len(self.words) > self.max_words:
-            self.words.clear()
-        plain, other = {}, []
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.max_pieces = max_pieces
+        self.younger: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        apart = self._ids(["a", "a" + _BETWEEN + "a"])
+        self.between = apart[1][1] if len(apart[1]) == 3 and apart[1][0] == apart[1][2] == apart[0][0] else None
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, self.dtype) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes] | None:
+        """The ids of each plain word from one text of all, or None if they can't be told apart."""
+        ids, = self._ids([_BETWEEN.join(words)])
+        ends = np.append(np.flatnonzero(ids == self.between), len(ids))
+        if len(ends) != len(words):
+            return None
+        value, width = ids.tobytes(), self.dtype.itemsize
+        starts = np.append(0, ends[:-1] + 1) * width
+        return [value[start:end] for start, end in zip(starts.tolist(), (ends * width).tolist())]
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        plain, other = [], []
         for piece in pieces:
-            if found := self.plain.fullmatch(piece):
-                space, word, tail = found.groups()
-                word = word.lower() if not self.with_space else space + word
-                plain[piece] = word, tail
-                if tail not in self.words:
-                    self.words[tail], = self._ids(self.tokenizer, [tail])
+            if (found := self.older.get(piece)) is not None:
+                self.younger[piece] = found
+            else:
+                text = piece.decode()
+                (plain if self.between is not None and _PLAIN.fullmatch(text) else other).append((piece, text))
+        for at in range(0, len(plain), 1000):
+            keys, texts = zip(*plain[at:at + 1000])
+            if (found := self._encode_words(texts)) is not None:
+                self.younger.update(zip(keys, found))
             else:
-                other.append(piece)
-        new = list({word for word, _ in plain.values()}.difference(self.words))
-        self.words.update(zip(new, self._ids(self.model, [self._spelled(word) for word in new])))
-        for piece, (word, tail) in plain.items():
-            self.pieces[piece] = self.words[word] + self.words[tail]
-        self.pieces.update(zip(other, self._ids(self.tokenizer, other)))
-
-    @staticmethod
-    def _spelled(word: str) -> str:
-        """A word in the alphabet of the model, which has a letter for each byte."""
-        if word.isascii():
-            return word.replace(" ", "\u0120")
-        return word.encode().decode("latin-1").translate(_BYTE_LETTERS)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of whole texts, without special tokens: 16 bits each if the vocabulary fits, else 32."""
-        split = [split_before_words(text) for text in texts]
-        if len(self.pieces) > self.max_pieces:
-            self.pieces.clear()
-        self._learn(list(set().union(*split).difference(self.pieces)))
-        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
+                other += plain[at:at + 1000]
+        if other:
+            keys, texts = zip(*other)
+            self.younger.update(zip(keys, (ids.tobytes() for ids in self._ids(list(texts)))))
+
+    def encode(self, column: pa.Array) -> list[bytes]:
+        """The ids of whole texts, without special tokens: 16 bits each if the vocabulary fits, else 32. A null counts as empty."""
+        out = []
+        for _, data, offsets in text_blocks(column):
+            borders = piece_borders(data, offsets)
+            pieces = pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, [None, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(data)])
+            pieces = pieces.dictionary_encode()
+            distinct, codes = pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.to_numpy()
+            if len(self.younger) > self.max_pieces:
+                self.older, self.younger = self.younger, {}
+            values = list(map(self.younger.get, distinct))
+            new = [k for k, value in enumerate(values) if value is None]
+            self._learn([distinct[k] for k in new])
+            for k in new:
+                values[k] = self.younger[distinct[k]]
+            ids = np.frombuffer(b"".join(values), self.dtype)
+            sizes = np.fromiter(map(len, values), np.int64, len(values)) // self.dtype.itemsize
+            begins, taken = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+            ends = np.append(0, np.cumsum(taken))
+            ids = ids[np.repeat(begins - ends[:-1], taken) + np.arange(ends[-1])]
+            rows = ends[np.searchsorted(borders, offsets)]
+            out += [ids[start:end].tobytes() for start, end in zip(rows[:-1].tolist(), rows[1:].tolist())]
+        return out
 
 
 @lru_cache(maxsize=1)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lottoflow.llm import (bytepair, components, fingerprints, huffman, language, packing, passages, quality, setjoin,
-                           token_files, urls, warc)
+                           token_files, tokens, urls, warc)
 
 SCHEMA = "doc_id long, text string, lang string, statistics string"
 SPACES = re.compile("[^\x20\x09-\x0D]+")
@@ -245,3 +245,19 @@ def test_hilbert_neighbours_touch():
     points = np.array(list(itertools.product(range(8), repeat=3)))
     walk = points[np.argsort(packing.hilbert_key(points, bits=3))]
     assert (np.abs(np.diff(walk, axis=0)).sum(axis=1) == 1).all()
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_equals_the_library_on_odd_spaces_and_a_small_memory(name):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(tokenizer_file(name))
+    library.encode_special_tokens = True
+    chosen = random.Random(11)
+    parts = ["a", "Word", "ÉCOLE", "é", "×÷", "'s", "don't", "1", "12", ",", "...", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x1f", "\0", "\xa0", "\x85", "\u2003", "\u3000",
+             "\u0301", "日本", "語", "👍🏽", "<|endoftext|>", "ß", "ſ", "İ", "_", "-", " x", " Y!", "\u200b"]
+    texts = ["".join(chosen.choices(parts, k=chosen.randint(0, 30))) for _ in range(4000)] + [None, ""]
+    known = tokens.Encoder(tokenizer_file(name), max_pieces=300)
+    found = [ids for at in range(0, len(texts), 97) for ids in known.encode(pa.array(texts[at:at + 97], pa.string()))]
+    for text, ids in zip(texts, found, strict=True):
+        assert np.frombuffer(ids, known.dtype).tolist() == library.encode(text or "", add_special_tokens=False).ids, repr(text)
