@@ -98,8 +98,10 @@ def _blocks(batches: Iterator[pa.RecordBatch], hash_bits: int) -> Iterator[tuple
         langs = pc.fill_null(batch["lang"], UNKNOWN).dictionary_encode()
         names, codes = langs.dictionary.to_pylist(), langs.indices.to_numpy()
         hashes = np.array([int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little") for name in names], np.uint64)
-        for row, data, offsets in B.text_blocks(batch["text"], BLOCK_BYTES):
-            yield names, WordBlock(data, offsets, codes[row:row + len(offsets) - 1], hashes, hash_bits)
+        for at in range(0, len(batch), 256):  # texts are copied once more while in work, so in small parts
+            for row, data, offsets in B.text_blocks(batch["text"].slice(at, 256), BLOCK_BYTES):
+                yield names, WordBlock(data, offsets, codes[at + row:at + row + len(offsets) - 1], hashes, hash_bits)
+        pa.default_memory_pool().release_unused()
 
 
 def _frequent_fingerprints(docs: DataFrame, sizes: range, known: BlockedFilter, min_count: int, hash_bits: int) -> DataFrame:
