@@ -4,10 +4,11 @@ Every window of ``length`` bytes has one smallest 32-byte gram (the rightmost on
 ties), so equal windows share it, wherever they stand. Windows that follow each other
 mostly share it too and travel together as one segment.
 
-1. Grams that occur once in the corpus are dropped; their windows cannot repeat.
-2. Segments of the other grams are grouped by gram. Suffix arrays over these groups give,
+1. Of equal whole texts only the one with the smallest id is searched; the others repeat as a whole.
+2. Grams that occur once in the corpus are dropped; their windows cannot repeat.
+3. Segments of the other grams are grouped by gram. Suffix arrays over these groups give,
    for each window, the previous one with the same bytes.
-3. Windows of a gram with very many segments are grouped by their own digest
+4. Windows of a gram with very many segments are grouped by their own digest
    instead, so no group has to fit in memory.
 """
 
@@ -271,13 +272,25 @@ def _repeats_by_digest(segments: DataFrame, length: int, keep_first: bool) -> Da
             .union(repeated.select("doc_id", "first", F.col("first").alias("last"))))
 
 
+def _whole_copies(docs: DataFrame, length: int) -> DataFrame:
+    """(doc_id, last, original): ``original`` is the smallest id with the same text, or null if no other text is equal.
+
+    The join moves ids and digests only, one row for each document, so a large group of copies can be split.
+    """
+    named = docs.select("doc_id", (F.octet_length("text") - length).cast("long").alias("last"), F.sha2("text", 256).alias("content"))
+    copied = named.groupBy("content").agg(F.min("doc_id").alias("original"), F.count("*").alias("n")).where("n > 1")
+    return store(named.join(copied, "content", "left").select("doc_id", "last", "original"), "whole-copies")
+
+
 def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True, max_group: int = 5000) -> DataFrame:
     """(doc_id, spans): the windows of ``length`` bytes that repeat, as runs (first, last) of window starts.
 
     With ``keep_first`` the first occurrence in order of (doc_id, position) is spared.
     Grams with more than ``max_group`` segments take the path by digests; results are the same.
     """
-    runs = store(_runs(docs, length), "window-runs")
+    copies = _whole_copies(docs, length)
+    later = copies.where("doc_id != original")
+    runs = store(_runs(docs.join(later, "doc_id", "left_anti"), length), "window-runs")
     grams = runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
     shared = runs.join(grams, "gram").select("doc_id", "first", "last", "gram", (F.col("n") > max_group).alias("frequent"))
     segments = store(_segments(docs, shared, length), "segments")
@@ -285,6 +298,8 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True,
     frequent = segments.where("frequent")
     if not frequent.isEmpty():
         spans = spans.union(_repeats_by_digest(frequent, length, keep_first))
+    whole = later if keep_first else copies.where("original is not null")
+    spans = spans.union(whole.select("doc_id", F.lit(0).cast("long").alias("first"), "last"))
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
