@@ -129,6 +129,8 @@ def train(texts: list[str], languages: list[str], epochs: int = 4, batch_bytes:
     names = tuple(sorted(set(languages)))
     size = len(names)
     model = Model(names, np.zeros((1 << HASH_BITS, size), np.float32), np.eye(size) * 3, np.zeros(size))
+    if not names:
+        return model
     squares = {name: np.full_like(getattr(model, name), 1e-2) for name in ("weights", "transitions", "first")}
     target = np.array([names.index(name) for name in languages])
     batches = [(row, extract(data, offsets)) for row, data, offsets in B.text_blocks(pa.array(texts, pa.string()), batch_bytes)]
@@ -160,7 +162,7 @@ def train(texts: list[str], languages: list[str], epochs: int = 4, batch_bytes:
 def fit(docs: DataFrame, max_documents: int = 1500) -> Model:
     """Train on at most ``max_documents`` texts of ``docs`` (doc_id, text, lang), spread evenly by a hash of the id.
 
-    Rows with a null id, text or lang are left out. At least one labelled text is needed.
+    Rows with a null id, text or lang are left out. Without any labelled text the model knows no language.
     """
     known = docs.where("doc_id is not null and text is not null and lang is not null")
     ids = bounded_sample(known.select("doc_id"), "doc_id", max_documents)
@@ -172,9 +174,12 @@ def fit(docs: DataFrame, max_documents: int = 1500) -> Model:
 def with_language(docs: DataFrame, model: Model, column: str = "language") -> DataFrame:
     """Add a struct column (name, score): the language with the largest share of a whole text's words, and that share.
 
-    A text that is null or has no letter gets ``und`` and 0. A column of that name is replaced.
+    A text that is null or has no letter gets ``und`` and 0, and so does every text if the model knows no language.
+    A column of that name is replaced.
     """
     docs = docs.drop(column)
+    if not model.languages:
+        return docs.withColumn(column, F.struct(F.lit(UNKNOWN).alias("name"), F.lit(0.0).alias("score")))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = T.StructType([T.StructField("name", T.StringType()), T.StructField("score", T.DoubleType())])
     schema = T.StructType([*docs.schema.fields, T.StructField(column, kind)])

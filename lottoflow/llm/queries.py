@@ -87,10 +87,12 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every page to WARC archives, read these back and merge their indexes into one capture history.
 
-    The table has no capture times, so pages count as captured one second apart, in order of their number.
+    The table has no capture times, so pages count as captured one second apart, in order of their number,
+    which starts over after 2^32.
     """
     path = new_folder(spark, "archives")
-    warc.write_archives(_read(spark, tables_dir, "pages").withColumn("captured_at", F.timestamp_seconds("page_id")), path)
+    captured_at = F.timestamp_seconds(F.pmod("page_id", F.lit(1 << 32)))
+    warc.write_archives(_read(spark, tables_dir, "pages").withColumn("captured_at", captured_at), path)
     entries = store(warc.read_archives(spark, path), "archive-index")
     return warc.merge_indexes(entries).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")

@@ -9,6 +9,7 @@ key range and merges what came from each archive with a loser tree.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
 import uuid
@@ -48,11 +49,11 @@ def payload_digest(payload: bytes) -> str:
 
 
 def build_record(page_id: int, url: str | None, captured_at, payload: bytes, refers_to: int | None) -> bytes:
-    """One WARC record without its closing line breaks. A revisit holds the HTTP head alone, and its payload's size."""
+    """One WARC record without its closing line breaks, dated in UTC. A revisit holds the HTTP head alone, and its payload's size."""
     revisit = refers_to is not None
     block = HTTP_HEAD + (b"" if revisit else payload)
     head = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: {record_id(page_id)}",
-            f"WARC-Date: {captured_at:%Y-%m-%dT%H:%M:%SZ}", f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
+            f"WARC-Date: {captured_at.astimezone(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}", f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
             f"X-Payload-Length: {len(payload)}", "Content-Type: application/http; msgtype=response",
             f"Content-Length: {len(block)}"]
     if url:
@@ -108,7 +109,6 @@ def parse_archive(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One index entry per record. Payloads are checked against their digests; a mismatch raises an error."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import datetime as dt
         names = [field.split()[0] for field in ENTRY.split(", ")]
         kinds = [pa.string(), pa.timestamp("us", "UTC"), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string()]
         for batch in batches:

@@ -118,6 +118,19 @@ def test_archives_read_back_in_order(spark, tmp_path):
         assert found[key] == ("response" if first == key else "revisit", None if first == key else first, len(payload), warc.payload_digest(payload))
 
 
+def test_archives_are_dated_in_utc(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        pages = spark.range(86400, 86401).select(F.col("id").alias("page_id"), F.lit("http://a.org").alias("url"), F.lit("x").alias("html"),
+                                                 F.timestamp_seconds("id").alias("captured_at"))
+        warc.write_archives(pages, str(tmp_path / "archives"))
+        found = warc.read_archives(spark, str(tmp_path / "archives")).select(F.unix_timestamp("captured_at")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found[0] == 86400
+
+
 def test_loser_tree_merges_any_number_of_runs():
     chosen = random.Random(1)
     for count in range(8):
@@ -197,6 +210,12 @@ def test_language_of_held_out_and_odd_texts(spark):
     assert [r["language"]["name"] for r in found] == [expected for expected, _ in rows]
 
 
+def test_without_labels_no_language_is_known(spark):
+    texts = spark.createDataFrame([(1, "the of", None), (2, None, "en")], "doc_id long, text string, lang string")
+    found = language.with_language(texts, language.fit(texts)).collect()
+    assert [tuple(r["language"]) for r in found] == [("und", 0.0)] * 2
+
+
 def test_chain_probabilities_match_all_labelings():
     chosen = np.random.default_rng(0)
     model = language.Model(("a", "b", "c"), np.zeros((1, 3)), chosen.normal(size=(3, 3)), chosen.normal(size=3))
