@@ -24,8 +24,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str, min_share: float = 0.4) -> DataFrame:
-    """Drop texts without letters, and texts in which no language holds ``min_share`` of the words."""
-    judged = language.with_language(docs, language.fit(docs), "_language")
+    """Drop texts without letters, and texts in which no language holds ``min_share`` of the words.
+
+    If no document has a ``lang`` to learn from, none can be judged and all stay.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs
+    judged = language.with_language(docs, model, "_language")
     return judged.where((F.col("_language.name") != language.UNKNOWN) & (F.col("_language.score") >= min_share)).drop("_language")
 
 
@@ -45,11 +51,11 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies (five-word shingles, four fifths alike).
 
-    Repeated rows of a doc_id count as one document, and only one of them stays.
+    Repeated rows of a doc_id count as one document, and only one of them stays. Documents without an id all stay.
     """
     docs = one_row_per_id(docs)
-    chosen = setjoin.link_documents(docs, words=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(chosen, "doc_id", "left_semi")
+    copies = setjoin.link_documents(docs, words=5, percent=80).where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
