@@ -4,8 +4,8 @@ Every window of ``length`` bytes has one smallest 32-byte gram (the rightmost on
 ties), so equal windows share it, wherever they stand. Windows that follow each other
 mostly share it too and travel together as one segment.
 
-1. Of equal whole texts only the one with the smallest id is searched; the others repeat as a whole.
-2. Grams that occur once in the corpus are dropped; their windows cannot repeat.
+1. Grams that occur once in the corpus are dropped; their windows cannot repeat.
+2. Of equal whole texts only the one with the smallest id is searched on; the others repeat as a whole.
 3. Segments of the other grams are grouped by gram. Suffix arrays over these groups give,
    for each window, the previous one with the same bytes.
 4. Windows of a gram with very many segments are grouped by their own digest
@@ -290,9 +290,11 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True,
     """
     copies = _whole_copies(docs, length)
     later = copies.where("doc_id != original")
-    runs = store(_runs(docs.join(later, "doc_id", "left_anti"), length), "window-runs")
+    runs = store(_runs(docs, length), "window-runs")
     grams = runs.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
     shared = runs.join(grams, "gram").select("doc_id", "first", "last", "gram", (F.col("n") > max_group).alias("frequent"))
+    # Here only positions are left to move; leaving the copies out earlier would shuffle all texts once more.
+    shared = shared.join(later, "doc_id", "left_anti")
     segments = store(_segments(docs, shared, length), "segments")
     spans = _repeats_in_groups(segments.where("not frequent"), length, keep_first)
     frequent = segments.where("frequent")
