@@ -99,7 +99,7 @@ def run_alert_stream(spark: SparkSession, tables_dir: str, out_dir: str, above:
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(os.path.join(out_dir, "changes")))
 
     query = (changes.writeStream.outputMode("update").foreachBatch(write_batch)
-             .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+             .option("checkpointLocation", os.path.join(out_dir, "_streak_state"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
