@@ -5,11 +5,17 @@ Each query is ``fn(spark, tables_dir)``; its result in plain SQL stands above it
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lottoflow.functions.scalars import LEVEL_NAMES, parse_utc_seconds
+from lottoflow.operators import outlook
 from lottoflow.operators import risk as K
+from lottoflow.session import output_dir
+from lottoflow.sources import sinks
 from lottoflow.sources.tables import read_table
 
 #: A run of more heavy predictions than this raises an alert.
@@ -130,3 +136,71 @@ def risk_model_changeover(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.join(common, "model_uuid", "left").join(trained, "model_uuid", "left").select(
         "model_uuid", "trained_at", parse_utc_seconds("first_run").alias("first_run"), "predictions", *SHARES, "previous_model", "level_shift",
         F.when(F.col("previous_model").isNotNull(), F.coalesce("common_accounts", F.lit(0))).cast("long").alias("common_accounts"), "changed_share")
+
+
+RISK_MONEY_SHARE_SQL = """
+WITH a AS (SELECT account, arg_max(provinceid, preds_time || result_uuid) AS provinceid, arg_max(prediction, preds_time || result_uuid) AS prediction
+  FROM risk_results WHERE try_strptime(preds_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL GROUP BY 1),
+g AS (SELECT provinceid, prediction, COUNT(*) AS players, sum(CASE WHEN isnan(avgdailymoney) THEN 0 ELSE COALESCE(avgdailymoney, 0) END) AS daily_money
+  FROM a LEFT JOIN player_index USING (account) GROUP BY 1, 2)
+SELECT *, players / sum(players) OVER w AS player_share, daily_money / NULLIF(sum(daily_money) OVER w, 0) AS money_share
+FROM g WINDOW w AS (PARTITION BY provinceid)"""
+
+
+def risk_money_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each province's daily stakes comes from players at each risk level, by their latest prediction."""
+    last = _timed_log(spark, tables_dir).groupBy("account").agg(
+        F.max_by(F.struct("provinceid", "prediction"), F.struct("preds_time", "result_uuid")).alias("last"))
+    stakes = read_table(spark, tables_dir, "player_index").select("account", F.nanvl("avgdailymoney", F.lit(0.0)).alias("money"))
+    levels = last.join(stakes, "account", "left").groupBy("last.provinceid", "last.prediction").agg(
+        F.count("*").alias("players"), F.sum(F.coalesce("money", F.lit(0.0))).alias("daily_money"))
+    province = Window.partitionBy("provinceid")
+    money = F.sum("daily_money").over(province)
+    return levels.select("provinceid", "prediction", "players", "daily_money", (F.col("players") / F.sum("players").over(province)).alias("player_share"),
+                         F.when(money != 0, F.col("daily_money") / money).alias("money_share"))
+
+
+HEAVY_SPELL_SURVIVAL_SQL = _STREAKS + """,
+h AS (SELECT s.account, s.g, COUNT(*) AS length, arg_min(provinceid, key) AS provinceid, max(s.ts) = any_value(last_time) AND s.g = any_value(l.g) AS running
+  FROM s JOIN lasts l USING (account) WHERE prediction = '重度沉迷' GROUP BY 1, 2),
+n AS (SELECT provinceid, unnest(range(1, max(length) + 1)) AS n FROM h GROUP BY 1),
+c AS (SELECT n.provinceid, CAST(n AS INTEGER) AS n, COUNT(*) AS at_risk, COUNT(*) FILTER (WHERE length = n AND NOT running) AS ended_spells,
+    COUNT(*) FILTER (WHERE length = n AND running) AS open_spells
+  FROM n JOIN h ON h.provinceid = n.provinceid AND length >= n GROUP BY 1, 2)
+SELECT *, product(1 - ended_spells / at_risk) OVER (PARTITION BY provinceid ORDER BY n) AS survival FROM c"""
+
+
+def heavy_spell_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per province, the share of heavy spells that outlast each number of predictions; running spells count as far as they got."""
+    return outlook.spell_survival(outlook.heavy_spells(outlook.numbered_rows(K.streak_replay(_timed_log(spark, tables_dir)))))
+
+
+#: The forecast's rows without the model's estimate.
+BELOW_ALERT_LIMIT_SQL = _STREAKS + "SELECT account, last_time, status FROM runs WHERE status <= 2"
+
+
+def risk_alert_forecast(spark: SparkSession, tables_dir: str, limit: int = ALERT_LIMIT, seed: int = 0, out_dir: str | None = None) -> DataFrame:
+    """For every player not over the alert limit, the chance of passing it within the next seven predictions.
+
+    The model learns from the accounts of the training split and is saved below ``models``; how well it does on the
+    other accounts is added to the table ``evaluations``. Without any row to learn from, the chance is null.
+    """
+    out_dir = out_dir or output_dir(spark, "risk_alert_forecast", tables_dir)
+    numbered = outlook.numbered_rows(K.streak_replay(_timed_log(spark, tables_dir)))
+    rows = outlook.with_player_levels(outlook.alert_rows(numbered, limit), read_table(spark, tables_dir, "player_index"))
+    rows = rows.withColumn("split", K.split_name(seed))
+    sinks.replace_table(rows, os.path.join(out_dir, "rows"))
+    rows = spark.read.schema(rows.schema).parquet(os.path.join(out_dir, "rows"))
+    last = rows.where(F.col("position") == F.col("total"))
+    known = rows.where(F.col("alert").isNotNull())
+    train = known.where(F.col("split") == "train")
+    if train.isEmpty():
+        return last.select("account", F.col("preds_time").alias("last_time"), "status", F.lit(None).cast("double").alias("probability"))
+    model = outlook.fit_alert_model(train)
+    fitted_at = dt.datetime.now(dt.timezone.utc)
+    path = os.path.join(out_dir, "models", fitted_at.strftime("%Y%m%d%H%M%S%f"))
+    model.save(path)
+    quality = outlook.alert_model_quality(model, known.where(F.col("split") == "test"))
+    sinks.append_table(spark.createDataFrame([(path, fitted_at, *quality)], "model_path string, fitted_at timestamp, rows long, alert_share double, squared_error double, roc_area double"),
+                       os.path.join(out_dir, "evaluations"))
+    return outlook.alert_probability(model, last).select("account", F.col("preds_time").alias("last_time"), "status", F.col("chance").alias("probability"))

@@ -19,6 +19,8 @@ CASES = [
     (U.risk_outreach_list, U.RISK_OUTREACH_LIST_SQL, 1),
     (U.player_join_audit, U.PLAYER_JOIN_AUDIT_SQL, 1),
     (U.risk_model_changeover, U.RISK_MODEL_CHANGEOVER_SQL, 1),
+    (U.risk_money_share, U.RISK_MONEY_SHARE_SQL, 2),
+    (U.heavy_spell_survival, U.HEAVY_SPELL_SURVIVAL_SQL, 2),
     (Q.province_level_counts, Q.PROVINCE_LEVEL_COUNTS_SQL, 2),
     (Q.province_alert_counts, Q.PROVINCE_ALERT_COUNTS_SQL, 1),
     (Q.province_daily_trend, Q.PROVINCE_DAILY_TREND_SQL, 2),
