@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
@@ -41,6 +42,11 @@ ONE_VALUE = {"gender": FEMALE, "marriage": MARRIED}
 OTHER_VALUE = {"gender": MALE, "marriage": SINGLE}
 #: Centres and points nearer to each other than this are equal up to summation-order rounding.
 TOLERANCE = 1e-9
+#: k-means: steps before any extrapolation, steps an extrapolation looks back on, and how many numbers the
+#: points may hold that the driver takes to finish the last steps.
+PLAIN_STEPS, MIXED_STEPS, UNDECIDED = 12, 8, 1 << 20
+#: Margins between the two nearest centres are counted by powers of two, from 2 ** -MARGIN_BITS up.
+MARGIN_BITS = 32
 
 
 def vocabularies(profiles: DataFrame) -> DataFrame:
@@ -188,31 +194,50 @@ def _centres_of(assigned: DataFrame, col: str, dims: int, k: int) -> tuple[list[
     return centres, sizes
 
 
-def _nearest_np(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Nearest centre (first on ties) and its Euclidean distance, in row blocks to bound memory."""
-    idx = np.empty(len(x), dtype=np.int32)
-    dist = np.empty(len(x), dtype=np.float64)
-    for s in range(0, len(x), 1024):
-        d = ((x[s:s + 1024, None, :] - c[None, :, :]) ** 2).sum(axis=2)
-        j = d.argmin(axis=1)
-        idx[s:s + 1024] = j
-        dist[s:s + 1024] = np.sqrt(d[np.arange(len(j)), j])
-    return idx, dist
+def _matrix(column: pa.Array) -> np.ndarray:
+    """An Arrow column of equally long arrays as a matrix with one row per point."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def assign(points: DataFrame, centres: list[list[float]], col: str) -> DataFrame:
-    """Add ``cluster`` (nearest centre, ties to the lower index) and ``distance``, in Arrow batches."""
+def _nearest_np(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nearest centre (first on ties), its Euclidean distance, and how much farther the second nearest is.
+
+    One matrix product ranks the centres; where rounding could decide, the plain differences do.
+    """
+    xx = np.einsum("ij,ij->i", x, x)
+    cc = np.einsum("ij,ij->i", c, c)
+    d = x @ (-2.0 * c.T)
+    d += cc
+    d += xx[:, None]
+    rows = np.arange(len(x))
+    idx = d.argmin(axis=1)
+    first = d[rows, idx]
+    d[rows, idx] = np.inf
+    second = d.min(axis=1)
+    for s in np.array_split(close := np.flatnonzero(second - first <= 1e-12 * (xx + cc.max())), len(close) // 1024 + 1):
+        idx[s] = ((x[s, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    off = x - c[idx]
+    dist = np.sqrt(np.einsum("ij,ij->i", off, off))
+    apart = np.sqrt(np.maximum(first, 0.0)) + np.sqrt(np.maximum(second, 0.0))
+    # The difference of two roots, written so that it keeps its digits when they are nearly equal.
+    margin = np.divide(np.maximum(second - first, 0.0), apart, out=np.zeros(len(x)), where=apart > 0) if len(c) > 1 else np.full(len(x), np.inf)
+    return idx.astype(np.int32), dist, margin
+
+
+def assign(points: DataFrame, centres: list[list[float]], col: str, keep: tuple[str, ...] | None = None) -> DataFrame:
+    """``keep`` (by default all columns) with ``cluster`` (nearest centre, ties to the lower index) and ``distance``, in Arrow batches."""
     c = np.asarray(centres, dtype=np.float64)
-    schema = T.StructType(points.schema.fields + [T.StructField("cluster", T.IntegerType()),
-                                                  T.StructField("distance", T.DoubleType())])
+    kept = points.columns if keep is None else list(keep)
+    schema = T.StructType([points.schema[name] for name in kept] + [T.StructField("cluster", T.IntegerType()),
+                                                                    T.StructField("distance", T.DoubleType())])
 
     def run(batches):
-        for pdf in batches:
-            x = np.vstack(pdf[col].to_numpy()) if len(pdf) else np.zeros((0, c.shape[1]))
-            idx, dist = _nearest_np(x, c)
-            yield pdf.assign(cluster=idx, distance=dist)
+        for batch in batches:
+            if len(batch):
+                idx, dist, _ = _nearest_np(_matrix(batch.column(col)), c)
+                yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(idx), pa.array(dist)], names=[*kept, "cluster", "distance"])
 
-    return points.mapInPandas(run, schema)
+    return points.mapInArrow(run, schema)
 
 
 def _weighted_centres(x: np.ndarray, weight: np.ndarray, k: int, chosen: np.random.Generator) -> tuple[float, np.ndarray]:
@@ -222,7 +247,7 @@ def _weighted_centres(x: np.ndarray, weight: np.ndarray, k: int, chosen: np.rand
         far = weight * _nearest_np(x, centres)[1] ** 2
         centres = np.vstack([centres, x[chosen.choice(len(x), p=far / far.sum()) if far.sum() > 0 else 0]])
     for _ in range(20):
-        near, _ = _nearest_np(x, centres)
+        near = _nearest_np(x, centres)[0]
         total = np.bincount(near, weight, minlength=k)
         centres = np.array([np.average(x[near == j], axis=0, weights=weight[near == j]) if total[j] else centres[j] for j in range(k)])
     return float(weight @ _nearest_np(x, centres)[1] ** 2), centres
@@ -242,71 +267,155 @@ def _seeds(points: DataFrame, ks: list[int], col: str, seed: int) -> dict[int, l
     return {k: min((_weighted_centres(candidates, weights, k, chosen) for _ in range(8)), key=lambda found: found[0])[1].tolist() for k in ks}
 
 
-def _lloyd_pass(points: DataFrame, centres: dict[int, list[list[float]]], col: str):
-    """One Lloyd step for several k at once: each batch is assigned under every k's centres and
-    reduced to per-(k, cluster) counts, vector sums, farthest distance and distance sums.
-    Spark sums those partials; at most sum(k) rows return to the driver."""
-    cs = {k: np.asarray(c, dtype=np.float64) for k, c in centres.items()}
+@dataclass
+class _Step:
+    """What one pass over all points tells about one set of centres."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    sums: np.ndarray
+    distance: float
+    squares: float
+    margins: np.ndarray  # how many points have a margin below 2 ** (place - MARGIN_BITS)
+
+    @property
+    def means(self) -> np.ndarray:
+        """Where Lloyd's step moves the centres; one without points stays."""
+        return np.where(self.sizes[:, None] > 0, self.sums / np.maximum(self.sizes, 1)[:, None], self.centres)
+
+
+def _lloyd_pass(points: DataFrame, centres: dict[int, np.ndarray], col: str) -> dict[int, _Step]:
+    """One Lloyd step for several k at once.
 
+    Each task sums its points up under every k's centres; Spark adds these few numbers, and one row returns.
+    """
     def partial(batches):
-        for pdf in batches:
-            if not len(pdf):
+        total = None
+        for batch in batches:
+            if not len(batch):
                 continue
-            x = np.vstack(pdf[col].to_numpy())
-            out = []
-            for k, c in cs.items():
-                idx, dist = _nearest_np(x, c)
-                for j in np.unique(idx):
-                    m = idx == j
-                    out.append((k, int(j), int(m.sum()), x[m].sum(axis=0).tolist(), float(dist[m].max()),
-                                float(dist[m].sum())))
-            yield pd.DataFrame(out, columns=["k", "cluster", "n", "s", "far", "d"])
-
-    parts = points.select(col).mapInPandas(
-        partial, "k int, cluster int, n long, s array<double>, far double, d double")
-    rows = (parts.groupBy("k", "cluster")
-            .agg(F.sum("n").alias("n"), Summarizer.sum(array_to_vector("s")).alias("s"),
-                 F.max("far").alias("far"), F.sum("d").alias("d"))
-            .collect())
-    out = {k: ([None] * len(c), [0] * len(c), 0.0) for k, c in centres.items()}
-    for r in rows:
-        new, sizes, _ = out[r["k"]]
-        sizes[r["cluster"]] = int(r["n"])
-        new[r["cluster"]] = (np.asarray(r["s"].toArray()) / r["n"]).tolist()
-    dsum = {}
-    for r in rows:
-        dsum[r["k"]] = dsum.get(r["k"], 0.0) + float(r["d"])
-    return {k: (new, sizes, dsum.get(k, 0.0)) for k, (new, sizes, _) in out.items()}
+            x = _matrix(batch.column(0))
+            parts = []
+            for k, c in centres.items():
+                idx, dist, margin = _nearest_np(x, c)
+                own = np.zeros((k, len(x)))
+                own[idx, np.arange(len(x))] = 1.0
+                bits = np.clip(np.frexp(np.minimum(margin, 1e9))[1] + MARGIN_BITS, 0, 2 * MARGIN_BITS - 1)
+                bits[margin == 0] = 0
+                parts += [own.sum(axis=1), (own @ x).ravel(), [dist.sum(), dist @ dist], np.bincount(bits, minlength=2 * MARGIN_BITS)]
+            found = np.concatenate(parts)
+            total = found if total is None else total + found
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], names=["s"])
+
+    found = points.select(col).mapInArrow(partial, "s array<double>")
+    left = found.agg(Summarizer.sum(array_to_vector("s")).alias("s")).first()["s"].toArray()
+    out = {}
+    for k, c in centres.items():
+        sizes, sums, (distance, squares), bits, left = np.split(left, np.cumsum([k, c.size, 2, 2 * MARGIN_BITS]))
+        out[k] = _Step(c, sizes, sums.reshape(c.shape), distance, squares, np.cumsum(bits))
+    return out
+
+
+def _mixed(steps: list[_Step]) -> np.ndarray:
+    """Anderson mixing: where the last few steps, taken as a linear map, would come to rest."""
+    means = np.array([s.means.ravel() for s in steps])
+    moves = means - np.array([s.centres.ravel() for s in steps])
+    weights = np.linalg.lstsq(np.diff(moves, axis=0).T, moves[-1], rcond=1e-10)[0]
+    return (means[-1] - weights @ np.diff(means, axis=0)).reshape(steps[-1].centres.shape)
+
+
+def _radius(step: _Step, most: int) -> float:
+    """How far every centre may move so that at most ``most`` points could change their cluster."""
+    return 2.0 ** (int(np.searchsorted(step.margins, most, side="right")) - 1 - MARGIN_BITS) / 2
+
+
+def _undecided(points: DataFrame, steps: dict[int, tuple[_Step, float]], col: str) -> dict[int, np.ndarray]:
+    """For each k the few points that could change their cluster while the centres stay within the radius."""
+    searched = {k: (step.centres, radius) for k, (step, radius) in steps.items()}
+
+    def near(batches):
+        for batch in batches:
+            if len(batch):
+                x = _matrix(batch.column(0))
+                for k, (c, radius) in searched.items():
+                    found = x[_nearest_np(x, c)[2] < 2 * radius]
+                    yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([found.tobytes()], pa.binary())], names=["k", "x"])
+
+    rows = points.select(col).mapInArrow(near, "k int, x binary").where(F.length("x") > 0).collect()
+    return {k: np.frombuffer(b"".join(r["x"] for r in rows if r["k"] == k)).reshape(-1, c.shape[1]) for k, (c, _) in searched.items()}
+
+
+def _settled(step: _Step, radius: float, x: np.ndarray) -> np.ndarray:
+    """Lloyd steps of all points, of which only ``x`` can change their cluster, to rest or to the edge of the radius."""
+    def summed(idx):
+        own = np.zeros((len(step.sizes), len(x)))
+        own[idx, np.arange(len(x))] = 1.0
+        return own.sum(axis=1), own @ x
+
+    idx = _nearest_np(x, step.centres)[0]
+    sizes, sums = (whole - part for whole, part in zip((step.sizes, step.sums), summed(idx)))
+    centres = step.means
+    while np.sqrt(((centres - step.centres) ** 2).sum(axis=1)).max() < radius:
+        before, idx = idx, _nearest_np(x, centres)[0]
+        n, s = summed(idx)
+        if (idx == before).all() or not (sizes + n > 0.5).all():
+            break
+        centres = (sums + s) / (sizes + n)[:, None]
+    return centres
 
 
 def kmeans_sweep(points: DataFrame, ks, col: str, seed: int = 1) -> dict[int, tuple[list[list[float]], float]]:
     """Lloyd k-means for every k in ``ks`` at once, each to its own fixed point.
 
     Returns k -> (centres, mean distance of the points to their nearest centre).
-    Every pass over ``points`` advances all k that have not settled, so a sweep
-    over nine k reads the data about as often as a single k-means does. An empty
-    cluster is re-seeded with the point farthest from its centre; it stays empty only
-    if there are fewer distinct points than clusters. Each pass lowers the total
-    distance, so the passes end. ``points`` should be persisted by the caller.
+    Every pass over ``points`` advances all k that have not settled. Two things keep the passes few, however
+    many points there are. After ``PLAIN_STEPS`` the next centres are extrapolated from the last steps; if that
+    does not lower the squared distances, the plain step is taken. And once the centres move so little that
+    only a few points (``UNDECIDED`` numbers, a tenth of all points at most) could still change their cluster,
+    the steps go on with those and the sums of all others. A last pass over all points confirms the result.
+
+    An empty cluster is re-seeded with the point farthest from its centre; it stays empty only
+    if there are fewer distinct points than clusters. ``points`` should be persisted by the caller.
     """
     ks = sorted(set(int(k) for k in ks))
     if not ks or ks[0] < 1:
         raise ValueError("k must be at least 1")
     if points.isEmpty():
         raise ValueError("k-means needs at least one point")
-    active = _seeds(points, ks, col, seed)
+    active = {k: np.array(c) for k, c in _seeds(points, ks, col, seed).items()}
+    taken: dict[int, list[_Step]] = {k: [] for k in ks}
     done: dict[int, tuple[list[list[float]], float]] = {}
+    passes = 0
     while active:
-        for k, (new, sizes, dsum) in _lloyd_pass(points, active, col).items():
-            centres = active[k]
-            empty = [j for j in range(k) if sizes[j] == 0]
-            far = (assign(points, centres, col).where(F.col("distance") > TOLERANCE)
-                   .orderBy(F.col("distance").desc()).limit(len(empty)).collect()) if empty else []
+        passes += 1
+        few = {}
+        for k, step in _lloyd_pass(points, active, col).items():
+            steps = taken[k]
+            if steps and (step.squares > steps[-1].squares * (1 + TOLERANCE) or not step.sizes.all()) and not np.array_equal(step.centres, steps[-1].means):
+                active[k], taken[k] = steps[-1].means, steps[-1:]
+                continue
+            new = step.means
+            empty = np.flatnonzero(step.sizes == 0)
+            far = (assign(points, step.centres.tolist(), col).where(F.col("distance") > TOLERANCE)
+                   .orderBy(F.col("distance").desc()).limit(len(empty)).collect()) if len(empty) else []
             for j, r in zip(empty, far):
-                new[j] = [float(v) for v in r[col]]
-            active[k] = [c if c is not None else centres[j] for j, c in enumerate(new)]
-            if not far and all(_close(n, c) for n, c in zip(active[k], centres)):
-                done[k] = (active.pop(k), dsum / sum(sizes))
+                new[j] = r[col]
+            active[k] = new
+            if far:
+                taken[k] = []
+                continue
+            if all(_close(n, c) for n, c in zip(new.tolist(), step.centres.tolist())):
+                done[k] = (active.pop(k).tolist(), float(step.distance / step.sizes.sum()))
+                continue
+            taken[k] = [*steps[-MIXED_STEPS:], step]
+            radius = _radius(step, int(min(UNDECIDED / new.shape[1] / len(ks), step.sizes.sum() / 10)))
+            if radius > 4 * np.sqrt(((new - step.centres) ** 2).sum(axis=1)).max():
+                few[k] = step, radius
+            elif passes > PLAIN_STEPS and len(taken[k]) > 2:
+                active[k] = _mixed(taken[k])
+        for k, x in (_undecided(points, few, col) if few else {}).items():
+            active[k], taken[k] = _settled(*few[k], x), []
     return done
 
 

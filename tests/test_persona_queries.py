@@ -159,3 +159,18 @@ def test_whole_build_stores_members_and_readable_centres(spark, small_dir, tmp_p
     assert profiles.agg({"size": "sum"}).first()[0] == members.count() == members.select("id").distinct().count()
     stored = read_delimited(spark, f"{tmp_path}/centres", profiles.schema).collect()
     assert {(r["cluster"], r["size"], r["job"]) for r in stored} == {(r["cluster"], r["size"], r["job"]) for r in profiles.collect()}
+
+
+def _ring(spark, n=6000):
+    """Made-up points on an even ring, where plain k-means steps creep for a long time."""
+    at = np.random.default_rng(5).uniform(0, 2 * np.pi, n)
+    return spark.createDataFrame([(i, [float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(at)], "id int, x array<double>").repartition(4).persist()
+
+
+def test_creeping_clusters_settle_in_few_passes(spark, monkeypatch):
+    points, passes, one = _ring(spark), [], P._lloyd_pass
+    monkeypatch.setattr(P, "_lloyd_pass", lambda *args: passes.append(1) or one(*args))
+    centres, assigned = P.kmeans(points, 5, "x")
+    rows = assigned.collect()
+    _check_kmeans_law(np.array([r["x"] for r in rows]), np.array([r["cluster"] for r in rows]), 5)
+    assert len(passes) <= 40
