@@ -47,6 +47,8 @@ TOLERANCE = 1e-9
 PLAIN_STEPS, MIXED_STEPS, UNDECIDED = 12, 8, 1 << 20
 #: Margins between the two nearest centres are counted by powers of two, from 2 ** -MARGIN_BITS up.
 MARGIN_BITS = 32
+#: Cells of the silhouettes' histogram, to each side of a point's own, whose centroids it is compared with one by one.
+NEAR = 2
 
 
 def vocabularies(profiles: DataFrame) -> DataFrame:
@@ -438,14 +440,39 @@ def mean_distance(assigned: DataFrame) -> float:
 
 # ------------------------------------------------------------------ silhouette on the plane
 
+def _cells_of(points: DataFrame, k: int, grid: int, x: Column, y: Column) -> np.ndarray:
+    """(3, k, grid, grid): the number of points of every cluster in every cell, and their centroid."""
+    found = (points.groupBy("cluster", x.alias("gx"), y.alias("gy"))
+             .agg(F.count(F.lit(1)).alias("n"), F.avg("pc1").alias("cx"), F.avg("pc2").alias("cy")).collect())
+    cells = np.zeros((3, k, grid, grid))
+    for r in found:
+        cells[:, r["cluster"], r["gx"], r["gy"]] = r["n"], r["cx"], r["cy"]
+    return cells
+
+
+def _far_sums(cells: np.ndarray, mid_x: np.ndarray, mid_y: np.ndarray) -> np.ndarray:
+    """(3, k, grid, grid): summed distance from the middle of a cell to all points beyond its ``NEAR`` cells, and its slopes."""
+    n, cx, cy = cells
+    places = np.arange(len(mid_x))
+    out = np.zeros_like(cells)
+    for i, j in np.ndindex(n.shape[1:]):
+        near = (np.abs(places - i) <= NEAR)[:, None] & (np.abs(places - j) <= NEAR)
+        weight = np.where(near, 0.0, n)
+        dx, dy = mid_x[i] - cx, mid_y[j] - cy
+        d = np.sqrt(dx * dx + dy * dy)
+        slope = np.divide(weight, d, out=np.zeros_like(d), where=d > 0)
+        out[:, :, i, j] = (weight * d).sum(axis=(1, 2)), (slope * dx).sum(axis=(1, 2)), (slope * dy).sum(axis=(1, 2))
+    return out
+
+
 def silhouette_2d(points: DataFrame, k: int, grid: int = 64) -> float:
     """Mean silhouette of 2-D points (``pc1``, ``pc2``, ``cluster``), Euclidean.
 
     The pairwise sums are computed against a per-cluster histogram of at most
-    ``grid`` x ``grid`` cells (count and centroid per cell), so each point is
-    compared with a bounded number of cell centroids instead of every other
-    point. The histogram is built distributedly and broadcast; the points stay
-    distributed and are scored in Arrow batches.
+    ``grid`` x ``grid`` cells (count and centroid per cell). A point is compared with the
+    centroids of the cells around it; the distances to all farther cells are summed once for
+    each cell and follow the point's place in it by their slope. So the work for a point is
+    bounded. The histogram is built distributedly; the points stay distributed and are scored in Arrow batches.
     """
     b = points.agg(F.min("pc1"), F.max("pc1"), F.min("pc2"), F.max("pc2")).first()
     x0, x1, y0, y1 = (float(v) for v in b)
@@ -453,38 +480,32 @@ def silhouette_2d(points: DataFrame, k: int, grid: int = 64) -> float:
     sy = (y1 - y0) / grid or 1.0
     gx = F.least(F.floor((F.col("pc1") - F.lit(x0)) / F.lit(sx)), F.lit(grid - 1))
     gy = F.least(F.floor((F.col("pc2") - F.lit(y0)) / F.lit(sy)), F.lit(grid - 1))
-    cells = (points.groupBy("cluster", gx.alias("gx"), gy.alias("gy"))
-             .agg(F.count(F.lit(1)).alias("n"), F.avg("pc1").alias("cx"), F.avg("pc2").alias("cy")).collect())
-    cl = np.array([r["cluster"] for r in cells], dtype=np.int64)
-    cn = np.array([r["n"] for r in cells], dtype=np.float64)
-    cxy = np.array([[r["cx"], r["cy"]] for r in cells], dtype=np.float64)
-    sizes = np.bincount(cl, weights=cn, minlength=k)
-    bc = points.sparkSession.sparkContext.broadcast((cl, cn, cxy, sizes))
+    cells = _cells_of(points, k, grid, gx, gy)
+    sizes = cells[0].sum(axis=(1, 2))
+    mid_x, mid_y = (start + size * (np.arange(grid) + 0.5) for start, size in ((x0, sx), (y0, sy)))
+    bc = points.sparkSession.sparkContext.broadcast((np.pad(cells, ((0, 0), (0, 0), (NEAR, NEAR), (NEAR, NEAR))), _far_sums(cells, mid_x, mid_y), sizes))
 
     def score(batches):
-        cl_, cn_, cxy_, sizes_ = bc.value
-        for pdf in batches:
-            p = pdf[["pc1", "pc2"]].to_numpy(dtype=np.float64)
-            own = pdf["cluster"].to_numpy(dtype=np.int64)
-            out = np.zeros(len(p))
-            for start in range(0, len(p), 2048):
-                q = p[start:start + 2048]
-                d = np.sqrt(((q[:, None, :] - cxy_[None, :, :]) ** 2).sum(axis=2)) * cn_[None, :]
-                sums = np.zeros((len(q), k))
-                for c in range(k):
-                    sums[:, c] = d[:, cl_ == c].sum(axis=1)
-                o = own[start:start + 2048]
-                n_own = sizes_[o]
-                a = np.where(n_own > 1, sums[np.arange(len(q)), o] / np.maximum(n_own - 1, 1), 0.0)
-                mean_other = np.where(sizes_[None, :] > 0, sums / np.maximum(sizes_[None, :], 1), np.inf)
-                mean_other[np.arange(len(q)), o] = np.inf
-                bb = mean_other.min(axis=1)
-                denom = np.maximum(a, bb)
-                s = np.where((n_own > 1) & np.isfinite(bb) & (denom > 0), (bb - a) / np.where(denom > 0, denom, 1), 0.0)
-                out[start:start + 2048] = s
-            yield pd.DataFrame({"s": out})
-
-    scored = points.select("pc1", "pc2", "cluster").mapInPandas(score, "s double")
+        (n, cx, cy), far, sizes_ = bc.value
+        for batch in batches:
+            x, y, own = (batch.column(c).to_numpy() for c in ("pc1", "pc2", "cluster"))
+            i, j = (np.minimum(np.floor((v - start) / size), grid - 1).astype(int) for v, start, size in ((x, x0, sx), (y, y0, sy)))
+            level, slope_x, slope_y = far[:, :, i, j]
+            sums = level + slope_x * (x - mid_x[i]) + slope_y * (y - mid_y[j])
+            for di, dj in np.ndindex(2 * NEAR + 1, 2 * NEAR + 1):
+                at = (slice(None), i + di, j + dj)
+                sums += n[at] * np.sqrt((x - cx[at]) ** 2 + (y - cy[at]) ** 2)
+            n_own, rows = sizes_[own], np.arange(len(x))
+            a = np.where(n_own > 1, sums[own, rows] / np.maximum(n_own - 1, 1), 0.0)
+            mean_other = np.where(sizes_[:, None] > 0, sums / np.maximum(sizes_, 1)[:, None], np.inf)
+            mean_other[own, rows] = np.inf
+            bb = mean_other.min(axis=0)
+            denom = np.maximum(a, bb)
+            known = (n_own > 1) & np.isfinite(bb) & (denom > 0)
+            s = np.divide(bb - a, denom, out=np.zeros(len(x)), where=known)
+            yield pa.RecordBatch.from_arrays([pa.array(s)], names=["s"])
+
+    scored = points.select("pc1", "pc2", "cluster").mapInArrow(score, "s double")
     return float(scored.agg(F.avg("s")).first()[0])
 
 

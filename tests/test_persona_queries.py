@@ -174,3 +174,20 @@ def test_creeping_clusters_settle_in_few_passes(spark, monkeypatch):
     rows = assigned.collect()
     _check_kmeans_law(np.array([r["x"] for r in rows]), np.array([r["cluster"] for r in rows]), 5)
     assert len(passes) <= 40
+
+
+def test_silhouettes_sum_far_points_once_for_each_cell(spark):
+    xy = np.random.default_rng(3).normal(size=(1500, 2))
+    own = (xy[:, 0] > 0).astype(int) + (xy[:, 1] > 1)
+    d = np.sqrt(((xy[:, None] - xy[None]) ** 2).sum(axis=2))
+    sums = np.array([d[:, own == c].sum(axis=1) for c in range(3)])
+    sizes, rows = np.bincount(own), np.arange(len(xy))
+    a, means = sums[own, rows] / (sizes[own] - 1), sums / sizes[:, None]
+    means[own, rows] = np.inf
+    b = means.min(axis=0)
+    points = spark.createDataFrame([(float(x), float(y), int(c)) for (x, y), c in zip(xy, own)], "pc1 double, pc2 double, cluster int")
+    assert P.silhouette_2d(points, 3) == pytest.approx(((b - a) / np.maximum(a, b)).mean(), abs=0.002)
+    mid = np.arange(4) + 0.5
+    cells = np.zeros((3, 1, 4, 4))
+    cells[:, 0, 3, 0] = 7, 3.5, 0.5
+    assert P._far_sums(cells, mid, mid)[0, 0, 0, 0] == 21 and P._far_sums(cells, mid, mid)[0, 0, 2, 0] == 0
