@@ -132,10 +132,28 @@ def ranges_frame(spark, ranges: list[tuple[float, float]]) -> DataFrame:
 def scale(encoded: DataFrame, ranges: list[tuple[float, float]], col: str = "features",
           out: str = "scaled") -> DataFrame:
     """(x - min)/(max - min) per slot, 0 for a constant slot."""
-    x = F.col(col)
-    parts = [F.lit(0.0) if hi is None or lo is None or hi == lo else (x[i] - F.lit(lo)) / F.lit(hi - lo)
-             for i, (lo, hi) in enumerate(ranges)]
-    return encoded.withColumn(out, F.array(*parts).cast("array<double>")).drop(col)
+    low, high = np.array(ranges, dtype=np.float64).reshape(-1, 2).T
+    span = np.where(high == low, 1.0, high - low)
+
+    def scaled(x: np.ndarray) -> pa.Array:
+        found = np.where(high == low, 0.0, (x - low) / span)
+        return pa.ListArray.from_arrays(np.arange(0, found.size + 1, len(low), dtype=np.int32), found.ravel())
+
+    return _mapped(encoded, col, {out: (T.ArrayType(T.DoubleType()), scaled)})
+
+
+def _mapped(points: DataFrame, col: str, made: dict) -> DataFrame:
+    """All other columns with those ``made`` from the matrix of the vectors in ``col``, as name -> (type, function), in Arrow batches."""
+    kept = [c for c in points.columns if c != col]
+    schema = T.StructType([points.schema[c] for c in kept] + [T.StructField(name, kind) for name, (kind, _) in made.items()])
+
+    def run(batches):
+        for batch in batches:
+            if len(batch):
+                x = _matrix(batch.column(col))
+                yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *(make(x) for _, make in made.values())], names=[*kept, *made])
+
+    return points.mapInArrow(run, schema)
 
 
 def restore(values: list[float], ranges: list[tuple[float, float]]) -> list[float]:
@@ -156,9 +174,8 @@ def principal_components(scaled: DataFrame, width: int, k: int = 2, col: str = "
     width x width matrix's decomposition happens on the driver.
     """
     means = slot_means(scaled, width, col)
-    centred = scaled.select(array_to_vector(F.array(*[F.col(col)[i] - F.lit(m) for i, m in enumerate(means)]))
-                            .alias("v"))
-    pcs = PCA(k=k, inputCol="v", outputCol="p").fit(centred).pc.toArray()
+    vectors = scaled.select(array_to_vector(F.col(col)).alias("v"))
+    pcs = PCA(k=k, inputCol="v", outputCol="p").fit(vectors).pc.toArray()
     comps = []
     for j in range(k):
         v = pcs[:, j].copy()
@@ -171,15 +188,9 @@ def principal_components(scaled: DataFrame, width: int, k: int = 2, col: str = "
 
 def project(scaled: DataFrame, means: list[float], comps: list[list[float]], col: str = "scaled") -> DataFrame:
     """(id, pc1, pc2, ...): dot products of the centred vector with each component."""
-    x = F.col(col)
-    outs = []
-    for j, v in enumerate(comps):
-        terms = [(x[i] - F.lit(m)) * F.lit(c) for i, (m, c) in enumerate(zip(means, v)) if c != 0.0]
-        expr = terms[0]
-        for t in terms[1:]:
-            expr = expr + t
-        outs.append(expr.alias(f"pc{j + 1}"))
-    return scaled.select("id", *outs)
+    middle = np.array(means)
+    return _mapped(scaled.select("id", col), col, {
+        f"pc{j + 1}": (T.DoubleType(), lambda x, v=np.array(v): pa.array((x - middle) @ v)) for j, v in enumerate(comps)})
 
 
 # ------------------------------------------------------------------ k-means
