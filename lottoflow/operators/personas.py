@@ -111,10 +111,11 @@ def encode(profiles: DataFrame, layout: Layout, keys: tuple[str, ...] = ("id",))
 
 def _summary(df: DataFrame, col: str, metrics: tuple[str, ...]):
     """Per-slot statistics of an array column in one vectorised aggregate (Spark ML ``Summarizer``); no slots without rows."""
-    if df.isEmpty():
-        return [[] for _ in metrics]
     vec = array_to_vector(F.col(col))
-    row = df.select(vec.alias("_v")).agg(Summarizer.metrics(*metrics).summary(F.col("_v")).alias("_s")).first()
+    # One group, so that no rows give no result.
+    row = df.select(vec.alias("_v")).groupBy(F.lit(True)).agg(Summarizer.metrics(*metrics).summary(F.col("_v")).alias("_s")).first()
+    if row is None:
+        return [[] for _ in metrics]
     return [list(map(float, row["_s"][m].toArray())) for m in metrics]
 
 
