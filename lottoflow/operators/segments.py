@@ -14,8 +14,10 @@ from lottoflow.sources import sinks
 
 def newest_captures(snapshots: DataFrame) -> DataFrame:
     """One row for each (period, id): the one captured last, by ``snapshot_id``."""
-    newest = F.max_by(F.struct(*snapshots.columns), "snapshot_id")
-    return snapshots.groupBy("period", "id").agg(newest.alias("newest")).select("newest.*")
+    others = [c for c in snapshots.columns if c not in ("period", "id")]
+    newest = snapshots.groupBy("period", "id").agg(F.max_by(F.struct(*others), "snapshot_id").alias("newest"))
+    # The keys stay columns of their own, so that a filter on the period is applied before the rows are grouped.
+    return newest.select(*[c if c in ("period", "id") else F.col(f"newest.{c}") for c in snapshots.columns])
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ class Segments:
 
     def place(self, profiles: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataFrame:
         """``keys`` with the nearest centre's number and distance. Unknown categories count as none."""
-        return P.assign(self.scaled(profiles, keys), self.centres, "scaled").select(*keys, "cluster", "distance")
+        return P.assign(self.scaled(profiles, keys), self.centres, "scaled", keys)
 
 
 def centre_distances(centres: dict[str, list[list[float]]]) -> list[tuple]:

@@ -229,8 +229,9 @@ def persona_assignment_run(spark: SparkSession, tables_dir: str, k: int = DEFAUL
                            out_dir: str | None = None) -> DataFrame:
     """Fit segments on one period (the first by default), save them, and place the customers of every period in them."""
     out_dir = out_dir or output_dir(spark, "persona_segments", tables_dir)
-    customers = G.newest_captures(read_table(spark, tables_dir, "persona_snapshots"))
-    fit_period = fit_period or customers.agg(F.min("period")).first()[0]
+    snapshots = read_table(spark, tables_dir, "persona_snapshots")
+    customers = G.newest_captures(snapshots)
+    fit_period = fit_period or snapshots.agg(F.min("period")).first()[0]
     G.Segments.fit(customers.where(F.col("period") == F.lit(fit_period)), k, SEED).save(spark, out_dir)
     return G.Segments.load(spark, out_dir).place(customers, ("period", "id"))
 

@@ -191,3 +191,9 @@ def test_silhouettes_sum_far_points_once_for_each_cell(spark):
     cells = np.zeros((3, 1, 4, 4))
     cells[:, 0, 3, 0] = 7, 3.5, 0.5
     assert P._far_sums(cells, mid, mid)[0, 0, 0, 0] == 21 and P._far_sums(cells, mid, mid)[0, 0, 2, 0] == 0
+
+
+def test_a_period_is_filtered_before_captures_are_grouped(spark, small_dir, capsys):
+    snapshots = spark.read.parquet(f"{small_dir}/persona_snapshots.parquet")
+    G.newest_captures(snapshots).where(F.col("period") == "made up").explain()
+    assert "EqualTo(period,made up)" in capsys.readouterr().out
