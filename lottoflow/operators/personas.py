@@ -3,7 +3,8 @@
 One ``Layout`` object, built from the category vocabularies, drives both the
 encoding and the decoding of centres, so slot positions are never hard-coded.
 Only bounded things reach the driver: vocabularies (category values), per-slot
-ranges and means, k centres and the 2-D histogram used for silhouettes.
+ranges and means, k centres, the 2-D histogram used for silhouettes, and a
+bounded number of points that could still change their cluster.
 """
 
 from __future__ import annotations
