@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lottoflow.llm import (bytepair, components, fingerprints, huffman, language, packing, passages, quality, setjoin,
+from lottoflow.llm import (bytepair, bytetext, components, fingerprints, huffman, language, packing, passages, quality, setjoin,
                            token_files, tokens, urls, warc)
 
 SCHEMA = "doc_id long, text string, lang string, statistics string"
@@ -189,6 +189,20 @@ def test_removed_bytes_match_a_plain_search(docs, texts, nothing, keep_first, ma
     assert passages.remove_repeats(nothing).count() == 0
 
 
+def test_hashing_a_block_of_texts_takes_little_memory():
+    """Two workers share an executor with Spark, so a block's arrays must stay well below 100 MB."""
+    import tracemalloc
+
+    import pyarrow as pa
+    column = pa.array([sentence(seed, 400) for seed in range(2)] * 1500)
+    tracemalloc.start()
+    for _, data, offsets in bytetext.text_blocks(column):
+        setjoin.shingle_sets(data, offsets, 5)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 60 << 20
+
+
 @pytest.mark.parametrize("length", [8, 13, 21, 50])
 def test_longest_previous_factors_match_all_pairs(length):
     chosen = random.Random(length)
