@@ -83,15 +83,23 @@ def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
 
 def unpack(packed: bytes, checkpoints: np.ndarray, count: int, table: tuple[np.ndarray, np.ndarray, int]) -> np.ndarray:
     """Decode ``count`` ids, all strides side by side."""
+    return unpack_blocks([packed], [checkpoints], [count], table)[0]
+
+
+def unpack_blocks(packed: list[bytes], checkpoints: list[np.ndarray], counts: list[int],
+                  table: tuple[np.ndarray, np.ndarray, int]) -> list[np.ndarray]:
+    """Decode the ids of several blocks, all strides of all blocks side by side."""
     symbol, width, bits = table
-    data = np.frombuffer(packed + bytes(8), np.uint8).astype(np.int64)
+    begins = np.cumsum([0, *map(len, packed)])
+    # A block's last stride runs on into what follows, by four bytes an id at most; these ids are cut off below.
+    data = np.frombuffer(b"".join(packed) + bytes(4 * STRIDE + 8), np.uint8).astype(np.int64)
     four = (data[:-3] << 24) | (data[1:-2] << 16) | (data[2:-1] << 8) | data[3:]
-    at = checkpoints.copy()
-    out = np.zeros((len(checkpoints), STRIDE), np.uint32)
-    for k in range(min(STRIDE, count)):
-        lanes = len(checkpoints) if k < (count - 1) % STRIDE + 1 else len(checkpoints) - 1
-        here = at[:lanes]
-        peek = (four[here >> 3] >> (32 - bits - (here & 7))) & ((1 << bits) - 1)
-        out[:lanes, k] = symbol[peek]
-        at[:lanes] += width[peek]
-    return out.reshape(-1)[:count]
+    at = np.concatenate([8 * begin + places for begin, places in zip(begins, checkpoints)])
+    out = np.zeros((STRIDE, len(at)), np.uint32)
+    for k in range(min(STRIDE, max(counts))):
+        peek = (four[at >> 3] >> (32 - bits - (at & 7))) & ((1 << bits) - 1)
+        out[k] = symbol[peek]
+        at += width[peek]
+    out = out.T.reshape(-1)
+    first = np.cumsum([0, *map(len, checkpoints)]) * STRIDE
+    return [out[start:start + count] for start, count in zip(first, counts)]

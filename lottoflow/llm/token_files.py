@@ -8,7 +8,6 @@ decodes with these lengths alone, so readers can split the work at will.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,8 +51,10 @@ def count_ids(tokens: DataFrame) -> dict[int, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for size, value in zip(batch.column("n_tokens").to_pylist(), batch.column("ids").to_pylist()):
-                new = np.bincount(read_ids(value, size), minlength=len(total))
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                values = part.column("ids").to_pylist()
+                new = np.bincount(read_ids(b"".join(values), sum(part.column("n_tokens").to_pylist())), minlength=len(total))
                 new[:len(total)] += total
                 total = new
         used = np.flatnonzero(total)
@@ -107,15 +108,17 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = huffman.decoding_table(lengths)
         for batch in batches:
-            for row in range(batch.num_rows):
-                one = {name: batch.column(name)[row].as_py() for name in ("doc_ids", "sizes", "packed", "checkpoints")}
-                sizes = np.array(one["sizes"], np.int64)
-                ends = np.cumsum(sizes)
-                ids = huffman.unpack(one["packed"], np.frombuffer(one["checkpoints"], np.int64), int(ends[-1]), table)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(one["doc_ids"], pa.int64()), pa.array(np.repeat(batch.column("start")[row].as_py(), len(sizes)) + ends - sizes),
-                     pa.array(sizes), pa.array([ids[e - s:e].tobytes() for s, e in zip(sizes, ends)], pa.binary())],
-                    names=["doc_id", "start", "n_tokens", "ids"])
+            for at in range(0, batch.num_rows, 8):
+                rows = batch.slice(at, 8).to_pylist()
+                found = huffman.unpack_blocks([row["packed"] for row in rows], [np.frombuffer(row["checkpoints"], np.int64) for row in rows],
+                                              [sum(row["sizes"]) for row in rows], table)
+                for row, ids in zip(rows, found):
+                    sizes = np.array(row["sizes"], np.int64)
+                    ends = np.cumsum(sizes)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(row["doc_ids"], pa.int64()), pa.array(row["start"] + ends - sizes), pa.array(sizes),
+                         pa.array([ids[e - s:e].tobytes() for s, e in zip(sizes, ends)], pa.binary())],
+                        names=["doc_id", "start", "n_tokens", "ids"])
 
     starts = running_start(blocks.select("block", "n_tokens"), ["block"], "n_tokens", "start")
     return (blocks.drop("n_tokens").join(starts, "block")
@@ -125,9 +128,4 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
 
 def with_crc32(tokens: DataFrame) -> DataFrame:
     """Replace ``ids`` by ``ids_crc32``, the unsigned CRC-32 of their bytes."""
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            crc = pa.array([zlib.crc32(value.as_buffer()) for value in batch.column("ids")], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], crc], names=[*batch.schema.names[:-1], "ids_crc32"])
-
-    return tokens.mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return tokens.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

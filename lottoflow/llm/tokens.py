@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from lottoflow.llm.bytetext import text_blocks
 
@@ -15,7 +17,9 @@ from lottoflow.llm.bytetext import text_blocks
 _SPACE_RUN = re.compile(r"\s\s|\0")
 _BEFORE_WORD = re.compile(r"(?= \S)")
 #: A word of Latin letters, perhaps with a space before and ASCII punctuation behind it.
-_PLAIN = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+[!-/:-@\[-`{-~]*")
+_PLAIN = r"^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+[!-/:-@\[-`{-~]*$"
+#: A space and a word of Latin letters: such pieces can be encoded in one text with nothing between them.
+_SPACED = r"^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
 #: Tokenizers part a digit from such words on both sides, so it can stand between words that are encoded in one text.
 _BETWEEN = "1"
 #: First bytes of characters that are no white space, and last bytes that stand alone (ASCII). Three-byte characters
@@ -57,6 +61,23 @@ def piece_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(border)
 
 
+def code_pieces(column: pa.Array, codes_of: Callable[[pa.Array], list[bytes]]) -> Iterator[tuple[int, np.ndarray, pa.Buffer]]:
+    """Yield (first row, end of each row's code after a leading 0, joined codes) for blocks of whole texts.
+
+    ``codes_of`` gets the distinct pieces of a block and returns the code of each.
+    """
+    for row, data, offsets in text_blocks(column, 2 << 20):
+        borders = piece_borders(data, offsets)
+        if len(borders) == 1:
+            yield row, np.zeros(len(offsets), np.int64), pa.py_buffer(b"")
+            continue
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, [None, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(data)])
+        pieces = pieces.dictionary_encode()
+        coded = pa.array(codes_of(pieces.dictionary), pa.large_binary()).take(pieces.indices)
+        _, ends, codes = coded.buffers()
+        yield row, np.frombuffer(ends, np.int64)[np.searchsorted(borders, offsets)], codes
+
+
 class Encoder:
     """Encodes texts at the price of their distinct pieces, which are mostly words.
 
@@ -75,60 +96,69 @@ class Encoder:
         self.older: dict[bytes, bytes] = {}
         apart = self._ids(["a", "a" + _BETWEEN + "a"])
         self.between = apart[1][1] if len(apart[1]) == 3 and apart[1][0] == apart[1][2] == apart[0][0] else None
+        # Tokens that end a word, or else those that begin with a space, tell spaced words apart.
+        self.suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.marks = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.marks[[k for token, k in vocabulary.items() if (token.endswith(self.suffix) if self.suffix else token.startswith("Ġ"))]] = True
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(found.ids, self.dtype) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> list[bytes] | None:
-        """The ids of each plain word from one text of all, or None if they can't be told apart."""
-        ids, = self._ids([_BETWEEN.join(words)])
-        ends = np.append(np.flatnonzero(ids == self.between), len(ids))
-        if len(ends) != len(words):
+    def _encode_words(self, words: list[str], spaced: bool) -> list[bytes] | None:
+        """The ids of each word from one text of all, or None if they can't be told apart."""
+        ids, = self._ids([("" if spaced else _BETWEEN).join(words)])
+        if spaced:
+            marked = np.flatnonzero(self.marks[ids])
+            ends = marked + 1 if self.suffix else np.append(marked[1:], len(ids))
+        else:
+            ends = np.append(np.flatnonzero(ids == self.between), len(ids))
+        if len(ends) != len(words) or ends[-1] != len(ids):
             return None
         value, width = ids.tobytes(), self.dtype.itemsize
-        starts = np.append(0, ends[:-1] + 1) * width
+        starts = np.append(0, ends[:-1] + (not spaced)) * width
         return [value[start:end] for start, end in zip(starts.tolist(), (ends * width).tolist())]
 
-    def _learn(self, pieces: list[bytes]) -> None:
-        plain, other = [], []
-        for piece in pieces:
-            if (found := self.older.get(piece)) is not None:
-                self.younger[piece] = found
-            else:
-                text = piece.decode()
-                (plain if self.between is not None and _PLAIN.fullmatch(text) else other).append((piece, text))
-        for at in range(0, len(plain), 1000):
-            keys, texts = zip(*plain[at:at + 1000])
-            if (found := self._encode_words(texts)) is not None:
-                self.younger.update(zip(keys, found))
-            else:
-                other += plain[at:at + 1000]
-        if other:
-            keys, texts = zip(*other)
-            self.younger.update(zip(keys, (ids.tobytes() for ids in self._ids(list(texts)))))
+    def _learn(self, pieces: pa.Array) -> list[bytes]:
+        """The ids of pieces that are not remembered."""
+        column = pieces.cast(pa.large_string())
+        texts = column.to_numpy(zero_copy_only=False).tolist()
+        values: list[bytes] = [b""] * len(texts)
+        spaced, plain = (pc.match_substring_regex(column, kind).to_numpy(zero_copy_only=False) for kind in (_SPACED, _PLAIN))
+        spaced, plain = spaced & self.marks.any(), plain & (self.between is not None)
+        other = np.flatnonzero(~spaced & ~plain).tolist()
+        for places, kind in ((np.flatnonzero(spaced).tolist(), True), (np.flatnonzero(plain & ~spaced).tolist(), False)):
+            for at in range(0, len(places), 1000):
+                some = places[at:at + 1000]
+                if (found := self._encode_words([texts[place] for place in some], kind)) is None:
+                    other += some
+                else:
+                    for place, value in zip(some, found):
+                        values[place] = value
+        for place, ids in zip(other, self._ids([texts[place] for place in other])):
+            values[place] = ids.tobytes()
+        return values
+
+    def _codes(self, pieces: pa.Array) -> list[bytes]:
+        if len(self.younger) > self.max_pieces:
+            self.older, self.younger = self.younger, {}
+        distinct = pieces.to_numpy(zero_copy_only=False).tolist()
+        values = list(map(self.younger.get, distinct))
+        for known in (self.older.get, None):
+            new = [k for k, value in enumerate(values) if value is None]
+            keys = [distinct[k] for k in new]
+            found = list(map(known, keys)) if known else self._learn(pieces.take(pa.array(new, pa.int64())))
+            for k, value in zip(new, found):
+                values[k] = value
+            self.younger.update((key, value) for key, value in zip(keys, found) if value is not None)
+        return values
 
     def encode(self, column: pa.Array) -> list[bytes]:
         """The ids of whole texts, without special tokens: 16 bits each if the vocabulary fits, else 32. A null counts as empty."""
         out = []
-        for _, data, offsets in text_blocks(column):
-            borders = piece_borders(data, offsets)
-            pieces = pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, [None, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(data)])
-            pieces = pieces.dictionary_encode()
-            distinct, codes = pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.to_numpy()
-            if len(self.younger) > self.max_pieces:
-                self.older, self.younger = self.younger, {}
-            values = list(map(self.younger.get, distinct))
-            new = [k for k, value in enumerate(values) if value is None]
-            self._learn([distinct[k] for k in new])
-            for k in new:
-                values[k] = self.younger[distinct[k]]
-            ids = np.frombuffer(b"".join(values), self.dtype)
-            sizes = np.fromiter(map(len, values), np.int64, len(values)) // self.dtype.itemsize
-            begins, taken = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
-            ends = np.append(0, np.cumsum(taken))
-            ids = ids[np.repeat(begins - ends[:-1], taken) + np.arange(ends[-1])]
-            rows = ends[np.searchsorted(borders, offsets)]
-            out += [ids[start:end].tobytes() for start, end in zip(rows[:-1].tolist(), rows[1:].tolist())]
+        for _, ends, codes in code_pieces(column, self._codes):
+            codes = memoryview(codes)
+            out += [codes[start:end].tobytes() for start, end in zip(ends[:-1].tolist(), ends[1:].tolist())]
         return out
 
 

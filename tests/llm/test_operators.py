@@ -203,6 +203,21 @@ def test_hashing_a_block_of_texts_takes_little_memory():
     assert most < 60 << 20
 
 
+def test_blocks_of_codes_decode_together():
+    chosen = np.random.default_rng(3)
+    blocks = [chosen.integers(0, 50, size) ** 2 for size in (1, 255, 256, 257, 5000)]
+    lengths = huffman.code_lengths(np.bincount(np.concatenate(blocks)))
+    packed, checkpoints = zip(*(huffman.pack(ids, lengths, huffman.canonical_codes(lengths)) for ids in blocks))
+    found = huffman.unpack_blocks(list(packed), list(checkpoints), list(map(len, blocks)), huffman.decoding_table(lengths))
+    assert [ids.tolist() for ids in found] == [ids.tolist() for ids in blocks]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_spaced_words_are_encoded_in_one_text_without_separators(name):
+    known, words = tokens.Encoder(tokenizer_file(name)), [" " + word for word in sentence(8, 500).split()]
+    assert known._encode_words(words, spaced=True) == [ids.tobytes() for ids in known._ids(words)]
+
+
 @pytest.mark.parametrize("length", [8, 13, 21, 50])
 def test_longest_previous_factors_match_all_pairs(length):
     chosen = random.Random(length)
