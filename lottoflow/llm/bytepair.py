@@ -2,9 +2,8 @@
 
 A word is a set of rows (word, position, token), one per byte at first. Each
 round joins neighbouring tokens with the merge table and contracts the word's
-pair of lowest rank, until no pair is left. Decoding joins ids with their bytes and
-aggregates these in order. Words are looked up once per task, however often
-they occur.
+pair of lowest rank, until no pair is left. Decoding looks up the bytes of each id
+and strings them together. Words are merged once per task, however often they occur.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from lottoflow.llm.tokens import split_before_words
+from lottoflow.llm.tokens import code_pieces
 
 #: How texts are cut into words before any merge; part of the vocabulary's definition.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,12 +49,6 @@ WITH RECURSIVE parts(word, spot, token, open) AS (
 SELECT word, token FROM parts WHERE NOT open ORDER BY word, spot
 """
 
-DECODE_SQL = """
-SELECT document, string_agg(letters, '' ORDER BY position) AS decoded
-FROM ids JOIN vocabulary USING (token) GROUP BY document
-"""
-
-
 def load_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ranks of a ``.tiktoken`` file."""
     with open(path, "rb") as lines:
@@ -74,12 +67,12 @@ class BytePairCoder:
         self.db.execute("SET disabled_optimizers = 'join_order,build_side_probe_side'")
         first, second, merged = (pa.array(column, pa.int32()) for column in zip(*merges))
         self._table("merges", first=first, second=second, merged=merged)
-        # DuckDB joins text in order, not blobs, so each byte travels as the character of the same number.
-        self._table("vocabulary", token=pa.array(ranks.values(), pa.int32()),
-                    letters=pa.array([token.decode("latin-1") for token in ranks]))
+        tokens = dict(zip(ranks.values(), ranks))
+        self.letters = pa.array([tokens.get(k) for k in range(max(tokens) + 1)], pa.large_binary())
+        self.numerals = pa.array([b"%d " % k for k in range(max(tokens) + 1)], pa.large_binary())
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.max_words, self.words_per_query = max_words, words_per_query
-        self.words: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}  # and longer pieces
 
     def _table(self, name: str, **columns: pa.Array) -> None:
         self.db.register("incoming", pa.table(columns))
@@ -98,29 +91,32 @@ class BytePairCoder:
         ids = np.asarray(found["token"], np.int32).tobytes()
         return [ids[4 * a:4 * b] for a, b in zip(ends[:-1], ends[1:])]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each whole text."""
-        split = [split_before_words(text) for text in texts]
+    def _codes(self, pieces: pa.Array) -> list[bytes]:
+        """The ids of each piece of a text: a word with what stands around it."""
         if len(self.words) > self.max_words:
             self.words.clear()
-        pieces = list(set().union(*split).difference(self.words))
-        words = [self.pattern.findall(piece) for piece in pieces]
-        new = list({word for found in words for word in found}.difference(self.words))
+        texts = pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        found = {text: self.pattern.findall(text) for text in texts if text not in self.words}
+        new = list({word for words in found.values() for word in words}.difference(self.words))
         for at in range(0, len(new), self.words_per_query):
             some = new[at:at + self.words_per_query]
             self.words.update(zip(some, self._merge(some)))
-        self.words.update((piece, b"".join(map(self.words.__getitem__, found))) for piece, found in zip(pieces, words))
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, pieces)), np.int32) for pieces in split]
+        self.words.update((text, b"".join([self.words[word] for word in words])) for text, words in found.items() if len(words) > 1)
+        return [self.words[text] for text in texts]
+
+    def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Yield (first row, ids, row offsets) for blocks of whole texts."""
+        for row, ends, codes in code_pieces(column, self._codes):
+            yield row, np.frombuffer(codes, np.int32), ends // 4
+
 
-    def decode(self, ids: list[np.ndarray]) -> list[bytes]:
-        """The bytes of each id sequence."""
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self._table("ids", document=pa.array(np.repeat(np.arange(len(ids)), sizes)),
-                    position=pa.array(np.arange(sizes.sum())), token=pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
-        out = [b""] * len(ids)
-        for document, decoded in self.db.execute(DECODE_SQL).fetchall():
-            out[document] = decoded.encode("latin-1")
-        return out
+def spell(ids: np.ndarray, offsets: np.ndarray, names: pa.Array) -> list[memoryview]:
+    """The names of each row's ids, strung together."""
+    if not len(ids):
+        return [memoryview(b"")] * (len(offsets) - 1)
+    _, ends, joined = names.take(pa.array(ids)).buffers()
+    ends, joined = np.frombuffer(ends, np.int64)[offsets].tolist(), memoryview(joined)
+    return [joined[start:end] for start, end in zip(ends[:-1], ends[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -129,7 +125,7 @@ def coder(path: str) -> BytePairCoder:
     return BytePairCoder(path)
 
 
-def encode_and_decode(docs: DataFrame, ranks_path: str, texts_per_query: int = 256) -> DataFrame:
+def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, ids, decoded): whole texts encoded, and their ids decoded again.
 
     A null text counts as empty and has no ids. ``ids_sha256`` is taken over the decimal ids with one space between.
@@ -137,13 +133,12 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, texts_per_query: int = 2
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = coder(ranks_path)
         for batch in batches:
-            for at in range(0, batch.num_rows, texts_per_query):
-                part = batch.slice(at, texts_per_query)
-                ids = known.encode([text or "" for text in part.column("text").to_pylist()])
-                digests = [hashlib.sha256(" ".join(map(str, one.tolist())).encode()).hexdigest() for one in ids]
+            for row, ids, offsets in known.encode(batch.column("text")):
+                digests = [hashlib.sha256(decimals[:-1]).hexdigest() for decimals in spell(ids, offsets, known.numerals)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array(digests),
-                     pa.array([one.tobytes() for one in ids], pa.binary()), pa.array(known.decode(ids), pa.binary())],
+                    [batch.column("doc_id").slice(row, len(digests)), pa.array(np.diff(offsets)), pa.array(digests),
+                     pa.array([ids[start:end].tobytes() for start, end in zip(offsets[:-1], offsets[1:])], pa.binary()),
+                     pa.array(map(bytes, spell(ids, offsets, known.letters)), pa.binary())],
                     names=["doc_id", "n_tokens", "ids_sha256", "ids", "decoded"])
 
     return docs.select("doc_id", "text").mapInArrow(

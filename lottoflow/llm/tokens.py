@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -13,9 +12,6 @@ import pyarrow.compute as pc
 
 from lottoflow.llm.bytetext import text_blocks
 
-#: Python calls more characters white space than tokenizers do, never fewer, so a cut here is always a token border.
-_SPACE_RUN = re.compile(r"\s\s|\0")
-_BEFORE_WORD = re.compile(r"(?= \S)")
 #: A word of Latin letters, perhaps with a space before and ASCII punctuation behind it.
 _PLAIN = r"^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+[!-/:-@\[-`{-~]*$"
 #: A space and a word of Latin letters: such pieces can be encoded in one text with nothing between them.
@@ -32,22 +28,11 @@ _LETTERS[[*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"]] = True
 _STOPS[[*b".,;:!?"]] = True
 
 
-def split_before_words(text: str) -> list[str]:
-    """Cut a text before every space that starts a word and around single newlines.
-
-    The pieces joined give the text again. Byte-level and word-level pre-tokenizers never
-    put characters from both sides of such a cut into one token, so pieces can be encoded
-    on their own.
-    """
-    if _SPACE_RUN.search(text):
-        return _BEFORE_WORD.split(text)
-    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-
-
 def piece_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Borders of pieces of UTF-8 texts that can be encoded on their own.
 
-    These are row ends, the cuts of :func:`split_before_words`, and those between a Latin letter and a stop.
+    These are row ends, places before a space that starts a word, around single newlines, and between a Latin letter
+    and a stop. Byte-level and word-level pre-tokenizers never put characters from both sides into one token.
     """
     before, two_before = np.concatenate([[0], data[:-1]]), np.concatenate([[0, 0], data[:-2]])[:len(data)]
     latin = (two_before == 0xC3) & (before >= 0x80)

@@ -218,6 +218,13 @@ def test_spaced_words_are_encoded_in_one_text_without_separators(name):
     assert known._encode_words(words, spaced=True) == [ids.tobytes() for ids in known._ids(words)]
 
 
+def test_punctuation_does_not_make_new_words_to_merge():
+    import pyarrow as pa
+    coder = bytepair.BytePairCoder(tokenizer_file("byte_bpe_50k.tiktoken"))
+    list(coder.encode(pa.array(["Word word. word, word; word! word? word: word"])))
+    assert set(coder.words) == {"Word", " word", *".,;!?:"}
+
+
 @pytest.mark.parametrize("length", [8, 13, 21, 50])
 def test_longest_previous_factors_match_all_pairs(length):
     chosen = random.Random(length)
