@@ -244,6 +244,17 @@ def _repeats_in_groups(segments: DataFrame, length: int, keep_first: bool) -> Da
             .sortWithinPartitions("gram", "doc_id", "first").mapInArrow(search, SPAN))
 
 
+def _copies(places: DataFrame, copied: DataFrame) -> DataFrame:
+    """(original, doc_id, first, last): the ``places`` (content, doc_id, first, last) whose content is ``copied`` (content, original).
+
+    Places of neighbouring documents are matched as one list. Lists are short, so tasks share those of a large group evenly.
+    """
+    near = [F.floor(F.col("doc_id") / 32).alias("doc_range"), F.floor(F.col("first") / 1024).alias("text_range")]
+    lists = places.groupBy("content", *near).agg(F.collect_list(F.struct("doc_id", "first", "last")).alias("places"))
+    return (lists.join(copied, "content").repartition("content", "doc_range", "text_range")
+            .select("original", F.inline("places")))
+
+
 def _repeats_by_digest(segments: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Spans of repeated windows of very frequent grams: each window of the distinct segments is a row with a 128-bit digest."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,8 +270,8 @@ def _repeats_by_digest(segments: DataFrame, length: int, keep_first: bool) -> Da
     place = F.struct("doc_id", "first")
     named = segments.withColumn("content", F.sha2("bytes", 256))
     contents = named.groupBy("content").agg(F.count("*").alias("copies"), F.min(place).alias("original"), F.first("bytes").alias("bytes"))
-    copied = contents.where("copies > 1").select("content", "original")
-    copies = named.select("doc_id", "first", "content", (F.octet_length("bytes") - length).alias("more")).join(copied, "content")
+    copies = _copies(named.select("content", "doc_id", "first", (F.col("first") + F.octet_length("bytes") - length).alias("last")),
+                     contents.where("copies > 1").select("content", "original"))
     if keep_first:
         copies = copies.where(place != F.col("original"))
     windows = contents.select("original.*", "bytes").mapInArrow(digest, "one long, two long, doc_id long, first long")
@@ -268,7 +279,7 @@ def _repeats_by_digest(segments: DataFrame, length: int, keep_first: bool) -> Da
     repeated = windows.join(groups, ["one", "two"])
     if keep_first:
         repeated = repeated.where(place != F.col("earliest"))
-    return (copies.select("doc_id", "first", (F.col("first") + F.col("more")).alias("last"))
+    return (copies.select("doc_id", "first", "last")
             .union(repeated.select("doc_id", "first", F.col("first").alias("last"))))
 
 

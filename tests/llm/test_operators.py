@@ -225,6 +225,16 @@ def test_punctuation_does_not_make_new_words_to_merge():
     assert set(coder.words) == {"Word", " word", *".,;!?:"}
 
 
+def test_copies_of_a_passage_are_matched_as_lists(spark):
+    """A group of 600 equal segments must not make a joined row for each."""
+    places = spark.range(600).selectExpr("'same' AS content", "id AS doc_id", "0L AS first", "9L AS last")
+    copied = spark.sql("SELECT 'same' AS content, 0L AS original")
+    found = passages._copies(places.union(spark.sql("SELECT 'other', 7L, 50L, 60L")), copied)
+    assert sorted(map(tuple, found.collect())) == [(0, k, 0, 9) for k in range(600)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Join Inner") < plan.index("collect_list")
+
+
 @pytest.mark.parametrize("length", [8, 13, 21, 50])
 def test_longest_previous_factors_match_all_pairs(length):
     chosen = random.Random(length)
