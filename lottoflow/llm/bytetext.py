@@ -38,7 +38,6 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         row = end
 
 
-@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     ahead = np.full(size, BASE, np.uint64)
     back = np.full(size, pow(BASE, -1, 1 << 64), np.uint64)
@@ -46,9 +45,17 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(ahead), np.cumprod(back)
 
 
+@lru_cache(maxsize=1)
+def _block_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(BLOCK_BYTES + 1)
+
+
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64, at least ``size`` of each."""
-    return _powers(max(BLOCK_BYTES, 1 << size.bit_length()) + 1)
+    """Powers of the hash base and of its inverse modulo 2**64, at least ``size`` of each.
+
+    Only those for a block are kept: a worker would hold 16 bytes for each byte of the longest text it ever met.
+    """
+    return _block_powers() if size <= BLOCK_BYTES + 1 else _powers(size)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

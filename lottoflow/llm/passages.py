@@ -26,7 +26,8 @@ from lottoflow.llm import bytetext as B
 from lottoflow.llm.storage import store
 
 GRAM = 32
-GROUP_BYTES = 4 << 20
+#: Searching a group takes about 120 times its size in memory, so small groups are joined only up to this size.
+GROUP_BYTES = 1 << 19
 SPAN = "doc_id long, first long, last long"
 
 
@@ -151,7 +152,7 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for row, data, offsets in B.text_blocks(batch.column("text"), 1 << 20):
+            for row, data, offsets in B.text_blocks(batch.column("text")):
                 first, last, gram = window_runs(data, offsets, length)
                 owner = np.searchsorted(offsets, first, "right") - 1
                 yield pa.RecordBatch.from_arrays(
@@ -330,7 +331,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True,
     names = [name for name in joined.columns if name != "spans"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(at, 512) for batch in batches for at in range(0, batch.num_rows, 512)):
             removed, counts, kept = [], [], []
             for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist()):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""

@@ -203,6 +203,22 @@ def test_hashing_a_block_of_texts_takes_little_memory():
     assert most < 60 << 20
 
 
+def test_searching_groups_of_passages_takes_little_memory():
+    """As many groups as are joined, made of random pairs that share a passage; nothing large may stay behind."""
+    import tracemalloc
+    chosen, values = random.Random(4), []
+    while sum(map(len, values)) < passages.GROUP_BYTES:
+        shared = chosen.randbytes(300)
+        values += [chosen.randbytes(29) + b"a" + shared, chosen.randbytes(29) + b"b" + shared]
+    tracemalloc.start()
+    owner, first, last = passages.repeats_in_group(values, 200, True)
+    bytetext.powers(4 << 20)
+    left, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 150 << 20 and left < 20 << 20
+    assert sorted(zip(owner.tolist(), first.tolist(), last.tolist())) == [(k, 30, 130) for k in range(1, len(values), 2)]
+
+
 def test_blocks_of_codes_decode_together():
     chosen = np.random.default_rng(3)
     blocks = [chosen.integers(0, 50, size) ** 2 for size in (1, 255, 256, 257, 5000)]
