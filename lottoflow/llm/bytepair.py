@@ -91,7 +91,7 @@ class BytePairCoder:
         ids = np.asarray(found["token"], np.int32).tobytes()
         return [ids[4 * a:4 * b] for a, b in zip(ends[:-1], ends[1:])]
 
-    def _codes(self, pieces: pa.Array) -> list[bytes]:
+    def _codes(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece of a text: a word with what stands around it."""
         if len(self.words) > self.max_words:
             self.words.clear()
@@ -102,7 +102,7 @@ class BytePairCoder:
             some = new[at:at + self.words_per_query]
             self.words.update(zip(some, self._merge(some)))
         self.words.update((text, b"".join([self.words[word] for word in words])) for text, words in found.items() if len(words) > 1)
-        return [self.words[text] for text in texts]
+        return pa.array([self.words[text] for text in texts], pa.large_binary())
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield (first row, ids, row offsets) for blocks of whole texts."""

@@ -234,6 +234,25 @@ def test_spaced_words_are_encoded_in_one_text_without_separators(name):
     assert known._encode_words(words, spaced=True) == [ids.tobytes() for ids in known._ids(words)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_spaced_words_skip_the_splitting_of_text_and_known_ones_the_model(name, monkeypatch):
+    import pyarrow as pa
+    known, split = tokens.Encoder(tokenizer_file(name)), []
+    text = pa.array([" École of Zürich" + " " + sentence(9, 300)])
+    monkeypatch.setattr(known, "_ids", lambda texts, ids=known._ids: [split.extend(texts), ids(texts)][1])
+    first = known.encode(text)
+    assert split == []
+    monkeypatch.setattr(known, "_learn", None)
+    assert known.encode(text) == first == [known._ids(text.to_pylist())[0].tobytes()]
+
+
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    import pyarrow as pa
+    known, texts = tokens.Encoder(tokenizer_file("word_bpe_49k.json"), max_pieces=50), [sentence(seed, 40) for seed in range(9)]
+    monkeypatch.setattr(tokens, "span_hash", lambda running, start, end: (end - start).astype(np.uint64))
+    assert [known.encode(pa.array([text]))[0] for text in texts] == [ids.tobytes() for ids in known._ids(texts)]
+
+
 def test_punctuation_does_not_make_new_words_to_merge():
     import pyarrow as pa
     coder = bytepair.BytePairCoder(tokenizer_file("byte_bpe_50k.tiktoken"))
