@@ -37,6 +37,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(x) // len(end) for x in ids], pa.int64()), pa.array(ids, pa.binary())],
                     names=["doc_id", "n_tokens", "ids"])
+                pa.default_memory_pool().release_unused()  # else each worker holds on to some 80 MB, in later jobs too
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
 
